@@ -40,7 +40,12 @@ def running_sum(
     offsets = totals.withColumn("__rs_off", F.coalesce(F.sum("__rs_part").over(before), F.lit(0))).drop(
         "__rs_part"
     )
-    out = local.join(F.broadcast(offsets), [pid, *gcols], "left")
+    cond = [F.col(f"__l.{pid}") == F.col(f"__o.{pid}")] + [
+        F.col(f"__l.{c}").eqNullSafe(F.col(f"__o.{c}")) for c in gcols
+    ]
+    out = local.alias("__l").join(F.broadcast(offsets.alias("__o")), cond, "left").select(
+        "__l.*", F.col("__o.__rs_off")
+    )
     start = base if isinstance(base, Column) else F.lit(base)
     total = (F.coalesce(start, F.lit(0)) + F.col("__rs_off") + F.col("__rs_local")).cast("bigint")
     return out.withColumn(out_col, total).drop(pid, "__rs_local", "__rs_off")
