@@ -47,12 +47,23 @@ def assert_same_schema(incoming: T.StructType, stored: T.StructType, what: str)
 
 
 class LoadTable:
-    """An append-only table at ``path`` with a fixed schema."""
+    """An append-only table at ``path`` with a fixed schema.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    ``partition_cols`` are extra string columns written as folders inside a
+    load's partition (e.g. the source file a row came from); they are kept
+    out of ``read()`` but available from ``read_load()``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, partition_cols: tuple[str, ...] = ()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_cols = tuple(partition_cols)
+
+    def _parts_schema(self) -> list[T.StructField]:
+        return [T.StructField(c, T.StringType()) for c in self.partition_cols]
 
     @property
     def _marker(self) -> str:
@@ -71,11 +82,13 @@ class LoadTable:
         return True
 
     def read(self) -> DataFrame:
-        """All stored rows, without the load partition column."""
-        return self.read_with_load().drop(LOAD_COL)
+        """All stored rows, without the partition columns."""
+        return self.read_with_load().drop(LOAD_COL, *self.partition_cols)
 
     def read_with_load(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
+        full = T.StructType(
+            list(self.schema.fields) + [T.StructField(LOAD_COL, T.StringType())] + self._parts_schema()
+        )
         return (
             self.spark.read.schema(full)
             .option("basePath", self.path)
@@ -92,13 +105,21 @@ class LoadTable:
         return found is not None and len(found) > 0
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows one load inserted."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{LOAD_COL}={load_id}")
+        """The rows one load inserted, with their partition columns."""
+        path = f"{self.path}/{LOAD_COL}={load_id}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], T.StructType(list(self.schema.fields) + self._parts_schema()))
+        schema = T.StructType(list(self.schema.fields) + self._parts_schema())
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
     def append(self, df: DataFrame, load_id: str) -> None:
         """Write ``df`` as the partition of ``load_id`` after checking its schema."""
-        assert_same_schema(df.schema, self.schema, self.path)
-        df.write.mode("overwrite").parquet(f"{self.path}/{LOAD_COL}={load_id}")
+        data = df.drop(*self.partition_cols)
+        assert_same_schema(data.schema, self.schema, self.path)
+        writer = df.write.mode("overwrite")
+        if self.partition_cols:
+            writer = writer.partitionBy(*self.partition_cols)
+        writer.parquet(f"{self.path}/{LOAD_COL}={load_id}")
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +49,10 @@ TABLE_COLUMNS = {
 
 BATCH_ROWS = 20_000
 
+# The readers below run in Python workers, which need not have this package
+# installed; ship their code with the task instead of importing it there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("archive_name", T.StringType()),
