@@ -27,7 +27,7 @@ from kilnflow.operators.topk import top_n
 from kilnflow.plans import human as m
 from kilnflow.quality.checks import check_freshness
 from kilnflow.session import new_work_dir, read_table
-from kilnflow.sinks.tables import LoadTable, new_load_id
+from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
 from kilnflow.sources.archives import (
     LOADED_TABLES,
     TABLE_COLUMNS,
@@ -82,7 +82,11 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def load_archives(
-    spark: SparkSession, archives: DataFrame, root: str, load_time: Column | None = None
+    spark: SparkSession,
+    archives: DataFrame,
+    root: str,
+    load_time: Column | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load a batch of archives into the four raw tables under ``root``.
 
@@ -91,20 +95,25 @@ def load_archives(
     earlier archive stored (archives in order of arrival, then name), stamps
     ``_created_at`` (default: now), records the archives as processed and
     returns the audit: archive_name, table_name, offered, inserted, skipped,
-    total.  Replaying archives appends nothing.
+    total.  Replaying archives appends nothing; re-running a ``load_id`` (a
+    retried streaming micro-batch) rewrites that load as if it ran once.
     """
+    load_id = load_id or new_load_id()
+
+    def before_this_load(t: LoadTable) -> DataFrame:
+        return t.read_with_load().where(F.col(LOAD_COL) != load_id).drop(LOAD_COL, *t.partition_cols)
+
     ledger = LoadTable(spark, f"{root}/processed_archives", LEDGER_SCHEMA)
     ledger.create_if_absent()
-    todo = archives.join(ledger.read().select("archive_name"), "archive_name", "left_anti")
+    todo = archives.join(before_this_load(ledger).select("archive_name"), "archive_name", "left_anti")
     lines = archive_lines(todo)
-    load_id = new_load_id()
     audits = []
     for table in LOADED_TABLES:
         name = raw_table_name(table)
         cols = header_columns(lines, table)
         target = LoadTable(spark, f"{root}/{name}", _raw_schema(cols), partition_cols=("archive_name",))
         target.create_if_absent()
-        stored = target.read()
+        stored = before_this_load(target)
         before = stored.count()
         rows = parse_table(lines, table, cols)
         fresh = earliest_batch_rows(rows, "_hash_id", BATCH_ORDER).join(

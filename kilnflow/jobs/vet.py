@@ -25,7 +25,7 @@ from kilnflow.operators.signal import disproportionality
 from kilnflow.plans import vet as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.session import new_work_dir, read_table
-from kilnflow.sinks.tables import LoadTable, new_load_id
+from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
 from kilnflow.sources.feed import offered_reports, page_offer_counts, rejected_pages
 
 PAGES = "vet_report_pages"
@@ -82,6 +82,7 @@ def land_feed_pages(
     raw_path: str,
     quarantine_path: str | None = None,
     load_time: Column | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Land a batch of feed pages into the raw report table at ``raw_path``.
 
@@ -90,15 +91,17 @@ def land_feed_pages(
     the batch bringing it wins) and returns the per-page audit: page_id,
     offered, inserted, skipped, total.  Replaying pages appends nothing.
     ``load_time`` stamps ``_created_at`` (default: the current time).
+    ``load_id`` names the load; re-running a load id (a retried streaming
+    micro-batch) rewrites that load's rows as if it ran once.
     """
     table = LoadTable(spark, raw_path, RAW_SCHEMA)
     table.create_if_absent()
-    load_id = new_load_id()
+    load_id = load_id or new_load_id()
     if quarantine_path is not None:
         quarantine = LoadTable(spark, quarantine_path, REJECT_SCHEMA)
         quarantine.create_if_absent()
         quarantine.append(rejected_pages(pages).select(*[f.name for f in REJECT_SCHEMA.fields]), load_id)
-    stored = table.read()
+    stored = table.read_with_load().where(F.col(LOAD_COL) != load_id).drop(LOAD_COL)
     before = stored.count()
     fresh = earliest_batch_rows(offered_reports(pages), "_hash_id", BATCH_ORDER).join(
         stored.select("_hash_id"), "_hash_id", "left_anti"
