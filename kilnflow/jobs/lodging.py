@@ -398,3 +398,39 @@ FROM lodging_reviews r JOIN cut USING (loaded_at)
 WHERE r.comments IS NOT NULL
   AND (cut.empty OR (r.date IS NOT NULL AND (cut.cutoff IS NULL OR r.date > cut.cutoff)))
 """
+
+
+# --- sentiment model -----------------------------------------------------------
+
+def _review_key(df: DataFrame):
+    return F.xxhash64("listing_id", "date", "reviewer_name", "comments")
+
+
+def sentiment_training_split(spark: SparkSession, source_dir: str, holdout_percent: int = 20):
+    """(train, holdout) of labelled reviews with text, split by a stable row hash."""
+    labelled = _distinct_reviews(spark, source_dir).where(
+        F.col("sentiment").isNotNull() & (F.trim("comments") != "")
+    )
+    bucket = F.pmod(_review_key(labelled), F.lit(100))
+    return labelled.where(bucket >= holdout_percent), labelled.where(bucket < holdout_percent)
+
+
+def lodging_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label reviews that lack a sentiment with a model learned from labelled reviews.
+
+    Trains on every labelled review with text and scores every review with
+    text but no sentiment.  Returns listing_id, review_date, reviewer_name,
+    predicted_sentiment and confidence.
+    """
+    from kilnflow.plans.sentiment import predict_sentiment, train_sentiment
+
+    reviews = _distinct_reviews(spark, source_dir).where(F.trim("comments") != "")
+    model = train_sentiment(reviews.where(F.col("sentiment").isNotNull()), "comments", "sentiment")
+    unlabelled = reviews.where(F.col("sentiment").isNull())
+    return predict_sentiment(model, unlabelled, "comments").select(
+        "listing_id",
+        F.col("date").alias("review_date"),
+        "reviewer_name",
+        "predicted_sentiment",
+        "confidence",
+    )
