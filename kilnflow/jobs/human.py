@@ -26,7 +26,7 @@ from kilnflow.operators.signal import disproportionality
 from kilnflow.operators.topk import top_n
 from kilnflow.plans import human as m
 from kilnflow.quality.checks import check_freshness
-from kilnflow.session import new_work_dir, read_table
+from kilnflow.session import new_work_dir, read_table, work_root
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
 from kilnflow.sources.archives import (
     LOADED_TABLES,
@@ -56,13 +56,16 @@ def _stamp(rows: DataFrame, cols: list[str], load_time: Column | None, keep: tup
     return rows.select(*cols, "_hash_id", ts.cast("timestamp").alias("_created_at"), *keep)
 
 
-def raw_rows(archives: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+def raw_rows(
+    archives: DataFrame, table: str, columns: list[str] | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Rows of one raw table as an archive-by-archive load into an empty table stores them.
 
     ``_created_at`` is the archive's arrival time, which keeps a replay
-    reproducible.  Extra header columns follow the expected ones.
+    reproducible.  Extra header columns follow the expected ones.  ``lines``
+    may pass member lines already read from ``archives``.
     """
-    lines = archive_lines(archives)
+    lines = archive_lines(archives) if lines is None else lines
     cols = columns if columns is not None else header_columns(lines, table)
     rows = parse_table(lines, table, cols)
     kept = earliest_batch_rows(rows, "_hash_id", BATCH_ORDER)
@@ -161,6 +164,42 @@ def _src(spark, source_dir, table):
     return raw_rows(_archives(spark, source_dir), table)
 
 
+class _Inputs:
+    """The raw tables of one query run, unzipped once.
+
+    Queries that combine several raw tables read the archives a single time:
+    the member lines are checkpointed to the shared checkpoint folder and
+    every table is parsed from that copy.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        work_root(spark)
+        self.archives = _archives(spark, source_dir)
+        self.lines = archive_lines(self.archives).checkpoint()
+        self._current: DataFrame | None = None
+
+    def src(self, table: str) -> DataFrame:
+        return raw_rows(self.archives, table, lines=self.lines)
+
+    def demographics(self) -> DataFrame:
+        return m.demographics(self.src("DEMO"))
+
+    def current(self) -> DataFrame:
+        """Primary ids of the current case versions (checkpointed; several inputs use it)."""
+        if self._current is None:
+            self._current = m.latest_case_version(self.demographics()).select("primaryid").checkpoint()
+        return self._current
+
+    def ingredients(self) -> DataFrame:
+        """(primaryid, ingredient) of current reports; ingredient trimmed and upper-cased, 'N/A' dropped."""
+        d = m.drugs(self.src("DRUG")).select("primaryid", F.upper(F.trim("prod_ai")).alias("prod_ai"))
+        return d.where(F.col("prod_ai") != "N/A").join(self.current(), "primaryid", "left_semi")
+
+    def terms(self) -> DataFrame:
+        r = m.reactions(self.src("REAC")).select("primaryid", F.trim("pt").alias("pt"))
+        return r.where(F.col("pt").isNotNull()).join(self.current(), "primaryid", "left_semi")
+
+
 def human_src_demo(spark: SparkSession, source_dir: str) -> DataFrame:
     return _src(spark, source_dir, "DEMO")
 
@@ -179,10 +218,10 @@ def human_src_outc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def human_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest load of each raw table against the 90-day warn and 100-day error limits."""
-    archives = _archives(spark, source_dir)
+    inputs = _Inputs(spark, source_dir)
     parts = [
         check_freshness(
-            raw_rows(archives, t, list(TABLE_COLUMNS[t])), raw_table_name(t), "_created_at", AS_OF, 90, 100,
+            raw_rows(inputs.archives, t, list(TABLE_COLUMNS[t]), lines=inputs.lines), raw_table_name(t), "_created_at", AS_OF, 90, 100,
             name_col="table_name",
         )
         for t in LOADED_TABLES
@@ -210,34 +249,20 @@ def human_latest_case_version(spark: SparkSession, source_dir: str) -> DataFrame
     return m.latest_case_version(human_demographics(spark, source_dir))
 
 
-def _current(spark, source_dir) -> DataFrame:
-    return human_latest_case_version(spark, source_dir).select("primaryid")
-
-
-def _ingredients(spark, source_dir) -> DataFrame:
-    """(primaryid, ingredient) of current reports; ingredient trimmed and upper-cased, 'N/A' dropped."""
-    d = human_drugs(spark, source_dir).select("primaryid", F.upper(F.trim("prod_ai")).alias("prod_ai"))
-    return d.where(F.col("prod_ai") != "N/A").join(_current(spark, source_dir), "primaryid", "left_semi")
-
-
-def _terms(spark, source_dir) -> DataFrame:
-    r = human_reactions(spark, source_dir).select("primaryid", F.trim("pt").alias("pt"))
-    return r.where(F.col("pt").isNotNull()).join(_current(spark, source_dir), "primaryid", "left_semi")
-
 
 def human_drug_reaction_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """PRR and ROR of every ingredient and reaction term seen together in at least 3 current reports."""
-    return disproportionality(
-        _ingredients(spark, source_dir), _terms(spark, source_dir), "primaryid", "prod_ai", "pt", with_ror=True
-    )
+    inputs = _Inputs(spark, source_dir)
+    return disproportionality(inputs.ingredients(), inputs.terms(), "primaryid", "prod_ai", "pt", with_ror=True)
 
 
 def human_serious_outcomes_by_drug(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current reports per ingredient, and how many of them record death, life threat or hospitalisation."""
-    ing = _ingredients(spark, source_dir).distinct()
+    inputs = _Inputs(spark, source_dir)
+    ing = inputs.ingredients().distinct()
     code = F.upper(F.trim("outc_cod"))
     flags = (
-        human_outcomes(spark, source_dir)
+        m.outcomes(inputs.src("OUTC"))
         .groupBy("primaryid")
         .agg(
             F.max(code == "DE").alias("de"),
@@ -268,7 +293,8 @@ def human_reports_by_country_quarter(spark: SparkSession, source_dir: str) -> Da
 
 def human_age_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact count and approximate age quartiles (rank error 0.1%) of current reports per gender."""
-    d = human_demographics(spark, source_dir).join(_current(spark, source_dir), "primaryid")
+    inputs = _Inputs(spark, source_dir)
+    d = inputs.demographics().join(inputs.current(), "primaryid")
     ages = d.where((F.col("age_cod") == "YR") & (F.col("age") >= 0))
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], 1000)
     return ages.groupBy("gender").agg(F.count("*").cast("bigint").alias("n"), q.alias("q")).select(
@@ -288,7 +314,7 @@ def human_distinct_cases_approx(spark: SparkSession, source_dir: str) -> DataFra
 
 def human_reaction_pair_top(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 50 pairs of reaction terms reported together in the most current reports."""
-    t = _terms(spark, source_dir).distinct()
+    t = _Inputs(spark, source_dir).terms().distinct()
     a = t.select("primaryid", F.col("pt").alias("pt_a"))
     b = t.select("primaryid", F.col("pt").alias("pt_b"))
     pairs = (
@@ -312,10 +338,9 @@ def human_duplicate_case_clusters(spark: SparkSession, source_dir: str) -> DataF
     every report in a cluster spanning at least two case ids: caseid,
     primaryid, cluster_id (smallest primaryid of the cluster), cluster_size.
     """
-    demo = human_demographics(spark, source_dir)
-    cur = _current(spark, source_dir)
-    d = demo.join(cur, "primaryid", "left_semi").dropDuplicates(["primaryid"])
-    terms = _terms(spark, source_dir).groupBy("primaryid").agg(
+    inputs = _Inputs(spark, source_dir)
+    d = inputs.demographics().join(inputs.current(), "primaryid", "left_semi").dropDuplicates(["primaryid"])
+    terms = inputs.terms().groupBy("primaryid").agg(
         F.array_join(F.array_sort(F.collect_set("pt")), "|").alias("terms")
     )
     d = d.join(terms, "primaryid", "left")

@@ -24,7 +24,7 @@ from kilnflow.operators.running import running_sum
 from kilnflow.operators.signal import disproportionality
 from kilnflow.plans import vet as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
-from kilnflow.session import new_work_dir, read_table
+from kilnflow.session import new_work_dir, read_table, work_root
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
 from kilnflow.sources.feed import offered_reports, page_offer_counts, rejected_pages
 
@@ -158,27 +158,29 @@ def vet_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- silver ------------------------------------------------------------------
 
 def _stg(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.stg_payload(raw_reports(_pages(spark, source_dir)))
+    """Staged reports, checkpointed once so every model of a query reads them without re-parsing pages."""
+    work_root(spark)
+    return m.stg_payload(raw_reports(_pages(spark, source_dir))).checkpoint()
 
 
 def vet_stg_payload(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stg(spark, source_dir)
+    return m.stg_payload(raw_reports(_pages(spark, source_dir)))
 
 
 def vet_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.events(_stg(spark, source_dir))
+    return m.events(vet_stg_payload(spark, source_dir))
 
 
 def vet_drugs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.drugs(_stg(spark, source_dir))
+    return m.drugs(vet_stg_payload(spark, source_dir))
 
 
 def vet_reactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.reactions(_stg(spark, source_dir))
+    return m.reactions(vet_stg_payload(spark, source_dir))
 
 
 def vet_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.outcomes(_stg(spark, source_dir))
+    return m.outcomes(vet_stg_payload(spark, source_dir))
 
 
 # --- gold --------------------------------------------------------------------
@@ -267,7 +269,8 @@ def quality_tests(raw: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
 
 def vet_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count and status of every declared check."""
-    raw = raw_reports(_pages(spark, source_dir))
+    work_root(spark)
+    raw = raw_reports(_pages(spark, source_dir)).checkpoint()
     return quality_tests(raw, star_models(m.stg_payload(raw)))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilnflow.session import work_root
+
 
 def disproportionality(
     exposures: DataFrame,
@@ -31,9 +33,12 @@ def disproportionality(
     x = exposures.select(F.col(report_col).alias("r"), F.col(exposure_col).alias("x")).distinct()
     e = events.select(F.col(report_col).alias("r"), F.col(event_col).alias("t")).distinct()
     both = x.select("r").distinct().join(e.select("r").distinct(), "r")
-    x = x.join(both, "r", "left_semi")
-    e = e.join(both, "r", "left_semi")
-    n_reports = both.count()
+    # Both inputs feed four aggregates below; checkpointing the distinct
+    # pairs once keeps their (possibly long) lineage from running four times.
+    work_root(exposures.sparkSession)
+    x = x.join(both, "r", "left_semi").checkpoint()
+    e = e.join(both, "r", "left_semi").checkpoint()
+    n_reports = x.select("r").distinct().count()
     # An exposure or event in fewer than min_reports reports cannot reach
     # a >= min_reports, so it is pruned before the pair join.
     nx = x.groupBy("x").agg(F.count("*").alias("nx"))
