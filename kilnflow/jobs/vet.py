@@ -24,7 +24,7 @@ from kilnflow.operators.running import running_sum
 from kilnflow.operators.signal import disproportionality
 from kilnflow.plans import vet as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
-from kilnflow.session import new_work_dir, read_table, work_root
+from kilnflow.session import new_work_dir, read_table, spread_for_parsing, work_root
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
 from kilnflow.sources.feed import offered_reports, page_offer_counts, rejected_pages
 
@@ -124,7 +124,7 @@ def land_feed_pages(
 
 
 def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, PAGES)
+    return spread_for_parsing(read_table(spark, source_dir, PAGES))
 
 
 def _landed(spark: SparkSession, source_dir: str) -> tuple[LoadTable, DataFrame]:

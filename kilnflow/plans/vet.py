@@ -115,6 +115,17 @@ def _sort_key(c: Column) -> Column:
     return F.struct(c.isNull().alias("m"), c.alias("v"))
 
 
+# Typed view of a report's drug array: every leaf is read as text, so numbers,
+# quoted numbers and junk all arrive and are converted (or rejected) below.
+DRUG_ARRAY_TYPE = (
+    "array<struct<brand_name:string,route:string,administered_by:string,off_label_use:string,"
+    "used_according_to_label:string,first_exposure_date:string,last_exposure_date:string,"
+    "dosage_form:string,manufacturer:struct<name:string,registration_number:string>,"
+    "dose:struct<numerator:string,numerator_unit:string,denominator:string,denominator_unit:string>,"
+    "active_ingredients:array<struct<name:string>>>>"
+)
+
+
 def drugs(stg: DataFrame) -> DataFrame:
     """One row per stored report and active ingredient name, with the drug key.
 
@@ -126,26 +137,24 @@ def drugs(stg: DataFrame) -> DataFrame:
     v = F.col("raw_payload")
 
     def candidate(d: Column, i: Column) -> Column:
-        num = F.try_variant_get(d, "$.dose.numerator", "double")
-        den = F.try_variant_get(d, "$.dose.denominator", "double")
-        dose = F.round(F.try_divide(num, den), 2)
-        nunit = _text(d, "$.dose.numerator_unit")
-        dunit = _text(d, "$.dose.denominator_unit")
-        dose_unit = F.concat(nunit, F.lit("/"), dunit)
+        dose = F.round(
+            F.try_divide(d["dose"]["numerator"].try_cast("double"), d["dose"]["denominator"].try_cast("double")), 2
+        )
+        dose_unit = F.concat(d["dose"]["numerator_unit"], F.lit("/"), d["dose"]["denominator_unit"])
         raw = {
-            "brand_name": _text(d, "$.brand_name"),
-            "drug_name": _text(i, "$.name"),
-            "route": _text(d, "$.route"),
-            "off_label_use": _text(d, "$.off_label_use"),
-            "used_according_to_label": _text(d, "$.used_according_to_label"),
-            "first_exposure_date": compact_date(_text(d, "$.first_exposure_date"), sentinel=None),
-            "last_exposure_date": compact_date(_text(d, "$.last_exposure_date"), sentinel=None),
-            "dosage_form": _text(d, "$.dosage_form"),
-            "manufacturer_name": _text(d, "$.manufacturer.name"),
-            "manufacturer_registration": _text(d, "$.manufacturer.registration_number"),
+            "brand_name": d["brand_name"],
+            "drug_name": i["name"],
+            "route": d["route"],
+            "off_label_use": d["off_label_use"],
+            "used_according_to_label": d["used_according_to_label"],
+            "first_exposure_date": compact_date(d["first_exposure_date"], sentinel=None),
+            "last_exposure_date": compact_date(d["last_exposure_date"], sentinel=None),
+            "dosage_form": d["dosage_form"],
+            "manufacturer_name": d["manufacturer"]["name"],
+            "manufacturer_registration": d["manufacturer"]["registration_number"],
             "dose": dose,
             "dose_unit": dose_unit,
-            "administered_by": _text(d, "$.administered_by"),
+            "administered_by": d["administered_by"],
         }
         return F.struct(
             _or(raw["drug_name"], NA).alias("g"),
@@ -153,15 +162,12 @@ def drugs(stg: DataFrame) -> DataFrame:
             F.struct(*[c.alias(n) for n, c in raw.items()]).alias("p"),
         )
 
-    drug_arr = F.try_variant_get(v, "$.drug", "array<variant>")
+    drug_arr = F.try_variant_get(v, "$.drug", DRUG_ARRAY_TYPE)
     cands = F.flatten(
         F.transform(
-            F.coalesce(drug_arr, F.array().cast("array<variant>")),
+            F.coalesce(drug_arr, F.array().cast(DRUG_ARRAY_TYPE)),
             lambda d: F.transform(
-                F.coalesce(
-                    F.try_variant_get(d, "$.active_ingredients", "array<variant>"),
-                    F.array().cast("array<variant>"),
-                ),
+                F.coalesce(d["active_ingredients"], F.array().cast("array<struct<name:string>>")),
                 lambda i: candidate(d, i),
             ),
         )

@@ -35,3 +35,17 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, under the shared work folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than task slots before CPU-heavy parsing.
+
+    A few large Parquet files of raw text can scan as one or two partitions,
+    leaving every parse to a handful of tasks.  Large inputs already scan
+    as many partitions and are returned unchanged, so no shuffle is added
+    where the scan is parallel on its own.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
