@@ -98,8 +98,8 @@ def load_archives(
     earlier archive stored (archives in order of arrival, then name), stamps
     ``_created_at`` (default: now), records the archives as processed and
     returns the audit: archive_name, table_name, offered, inserted, skipped,
-    total.  Replaying archives appends nothing; re-running a ``load_id`` (a
-    retried streaming micro-batch) rewrites that load as if it ran once.
+    total.  Replaying archives appends nothing.  ``load_id`` names the
+    load's partitions and must be new.
     """
     load_id = load_id or new_load_id()
 

@@ -20,7 +20,7 @@ from kilnflow.plans import lodging as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.session import new_work_dir, read_table
 from kilnflow.sinks.incremental import APPENDED, CUTOFF, append_incremental, plan_cursor_loads
-from kilnflow.sinks.tables import materialize_view, new_load_id
+from kilnflow.sinks.tables import materialize_table, materialize_view, new_load_id
 
 # Fixed reference time of the freshness report.
 AS_OF = dt.datetime(2024, 7, 15, tzinfo=dt.timezone.utc)
@@ -173,7 +173,7 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Build every lodging model: views, the listing-host table and the review fact.
 
     Staging models become session views, the cleansed models stay unstored,
-    the listing-host table is rewritten under ``root`` and the review fact
+    the listing-host table gets a new build under ``root`` and the review fact
     under ``root`` receives the loads it has not stored yet.  Returns one row
     per published or written model with its row count.
     """
@@ -182,14 +182,12 @@ def refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
         "lodging_stg_listings": materialize_view(lodging_stg_listings(spark, source_dir), "lodging_stg_listings"),
         "lodging_stg_reviews": materialize_view(lodging_stg_reviews(spark, source_dir), "lodging_stg_reviews"),
     }
-    lwh_path = f"{root}/lodging_listings_with_hosts"
-    lodging_listings_with_hosts(spark, source_dir).write.mode("overwrite").parquet(lwh_path)
+    lwh = materialize_table(lodging_listings_with_hosts(spark, source_dir), f"{root}/lodging_listings_with_hosts")
     apply_review_loads(spark, _reviews(spark, source_dir), f"{root}/lodging_fact_reviews")
     counts = {name: df.count() for name, df in views.items()}
-    counts["lodging_listings_with_hosts"] = spark.read.parquet(lwh_path).count()
+    counts["lodging_listings_with_hosts"] = lwh.count()
     counts["lodging_fact_reviews"] = spark.read.parquet(f"{root}/lodging_fact_reviews").count()
-    checks = lodging_quality_tests(spark, source_dir)
-    checks.write.mode("overwrite").parquet(f"{root}/lodging_quality_tests")
+    materialize_table(lodging_quality_tests(spark, source_dir), f"{root}/lodging_quality_tests")
     return spark.createDataFrame(list(counts.items()), "model string, rows bigint")
 
 

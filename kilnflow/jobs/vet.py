@@ -25,7 +25,7 @@ from kilnflow.operators.signal import disproportionality
 from kilnflow.plans import vet as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.session import new_work_dir, read_table, spread_for_parsing, work_root
-from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
+from kilnflow.sinks.tables import LOAD_COL, LoadTable, materialize_table, new_load_id
 from kilnflow.sources.feed import offered_reports, page_offer_counts, rejected_pages
 
 PAGES = "vet_report_pages"
@@ -91,8 +91,7 @@ def land_feed_pages(
     the batch bringing it wins) and returns the per-page audit: page_id,
     offered, inserted, skipped, total.  Replaying pages appends nothing.
     ``load_time`` stamps ``_created_at`` (default: the current time).
-    ``load_id`` names the load; re-running a load id (a retried streaming
-    micro-batch) rewrites that load's rows as if it ran once.
+    ``load_id`` names the load's partition and must be new.
     """
     table = LoadTable(spark, raw_path, RAW_SCHEMA)
     table.create_if_absent()
@@ -278,8 +277,9 @@ def refresh_star(spark: SparkSession, pages: DataFrame, root: str) -> tuple[Data
     """Land ``pages`` and rebuild every star table under ``root``.
 
     Returns (one row per written model with its row count, the declared
-    checks run on the written tables).  Tables are overwritten, so a rerun
-    on the same input leaves the same tables.
+    checks run on the written tables).  Each table gets a new build that
+    replaces the previous one for readers, so a rerun on the same input
+    leaves the same tables.
     """
     land_feed_pages(spark, pages, f"{root}/raw_reports", f"{root}/rejected_pages")
     raw = LoadTable(spark, f"{root}/raw_reports", RAW_SCHEMA).read()
@@ -287,8 +287,7 @@ def refresh_star(spark: SparkSession, pages: DataFrame, root: str) -> tuple[Data
     silver = {k: v for k, v in star_models(stg).items() if k in ("vet_events", "vet_drugs", "vet_reactions", "vet_outcomes")}
     written: dict[str, DataFrame] = {}
     for name, df in silver.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        written[name] = spark.read.parquet(f"{root}/{name}")
+        written[name] = materialize_table(df, f"{root}/{name}")
     ev, dr, rc, oc = (written[k] for k in ("vet_events", "vet_drugs", "vet_reactions", "vet_outcomes"))
     gold = {
         "vet_dim_case": m.dim_case(ev),
@@ -303,13 +302,11 @@ def refresh_star(spark: SparkSession, pages: DataFrame, root: str) -> tuple[Data
         "vet_fact_reaction": m.fact_reaction(rc),
     }
     for name, df in gold.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        written[name] = spark.read.parquet(f"{root}/{name}")
+        written[name] = materialize_table(df, f"{root}/{name}")
     counts = [(name, df.count()) for name, df in written.items()]
     summary = spark.createDataFrame(counts, "model string, rows bigint")
-    checks = quality_tests(raw, written)
-    checks.write.mode("overwrite").parquet(f"{root}/vet_quality_tests")
-    return summary, spark.read.parquet(f"{root}/vet_quality_tests")
+    checks = materialize_table(quality_tests(raw, written), f"{root}/vet_quality_tests")
+    return summary, checks
 
 
 def vet_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from kilnflow.sinks.tables import (
     materialize_view,
     new_load_id,
     path_exists,
+    read_current,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "materialize_view",
     "new_load_id",
     "path_exists",
+    "read_current",
 ]

@@ -70,8 +70,7 @@ def plan_cursor_loads(
 def target_state(table: LoadTable, cursor_col: str, exclude_load: str | None = None) -> tuple[object, bool]:
     """(greatest stored cursor or None, whether the target holds any row).
 
-    ``exclude_load`` leaves out one load's partition, so a load that is being
-    re-run sees the target as it was before its first run.
+    ``exclude_load`` leaves out one load's partition (the load being written).
     """
     stored = table.read_with_load()
     if exclude_load is not None:
@@ -95,7 +94,6 @@ def append_incremental(
     Creates the target on the first load and refuses a batch whose columns
     or types differ from it.  Returns the rows appended.  Re-running the same
     batch appends nothing new: its rows are at or below the stored maximum.
-    Re-running with the same ``load_id`` rewrites only that load's partition.
     """
     projected_schema = batch.select(*columns).schema
     table = LoadTable(spark, table_path, T.StructType([f for f in projected_schema.fields]))

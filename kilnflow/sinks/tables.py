@@ -6,8 +6,8 @@ writes its own partition, so
 * an append never rewrites earlier files,
 * the rows a load inserted can be read back from its partition alone (the
   load audit needs no second pass over the batch), and
-* re-running a load with the same id overwrites only that partition, which
-  makes a retried streaming micro-batch idempotent.
+* nothing stored is ever deleted: a retried load writes a new partition and
+  the stored hashes or cursor keep it from adding rows twice.
 """
 
 from __future__ import annotations
@@ -76,9 +76,9 @@ class LoadTable:
             stored = T.StructType.fromJson(json.loads(text))
             assert_same_schema(self.schema, stored, self.path)
             return False
-        self.spark.createDataFrame([(self.schema.json(),)], "v string").coalesce(1).write.mode("overwrite").text(
-            self._marker
-        )
+        self.spark.createDataFrame([(self.schema.json(),)], "v string").coalesce(1).write.mode(
+            "errorifexists"
+        ).text(self._marker)
         return True
 
     def read(self) -> DataFrame:
@@ -113,10 +113,15 @@ class LoadTable:
         return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
     def append(self, df: DataFrame, load_id: str) -> None:
-        """Write ``df`` as the partition of ``load_id`` after checking its schema."""
+        """Write ``df`` as the new partition of ``load_id`` after checking its schema.
+
+        Nothing stored is ever removed: a load id is written once, and a
+        retried load uses a new id (the stored hashes or cursor then keep it
+        from adding rows twice).
+        """
         data = df.drop(*self.partition_cols)
         assert_same_schema(data.schema, self.schema, self.path)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         writer.parquet(f"{self.path}/{LOAD_COL}={load_id}")
@@ -128,7 +133,27 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+BUILD_COL = "build"
+
+
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a model in full at ``path`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Rebuild a model in full at ``path`` and return the stored rows.
+
+    Each rebuild is written as a new ``build=<id>`` folder and readers take
+    the newest one, so a rebuild replaces the table's contents without
+    deleting earlier builds (a retention job may prune them).
+    """
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{BUILD_COL}={new_load_id()}")
+    return read_current(df.sparkSession, path)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest build of a table written by ``materialize_table``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BUILD_COL}=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    names = sorted(st.getPath().getName() for st in found)
+    if not names:
+        raise FileNotFoundError(f"no build of {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{names[-1]}")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from kilnflow.sinks.tables import new_load_id
+
 from kilnflow.jobs.vet import land_feed_pages
 
 PAGE_SCHEMA = T.StructType(
@@ -38,7 +40,7 @@ def stream_feed_pages(
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        land_feed_pages(spark, batch, raw_path, quarantine_path, load_id=f"batch-{batch_id:010d}")
+        land_feed_pages(spark, batch, raw_path, quarantine_path, load_id=f"batch-{batch_id:010d}-{new_load_id()}")
 
     stream = (
         spark.readStream.schema(PAGE_SCHEMA)

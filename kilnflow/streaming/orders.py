@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kilnflow.functions.dates import utc_hour_start
+from kilnflow.sinks.tables import materialize_table
 
 ORDER_SCHEMA = T.StructType(
     [
@@ -46,12 +47,12 @@ def stream_hourly_revenue(
 ) -> StreamingQuery:
     """Start a stream over order files that keeps the hourly table at ``result_path`` current.
 
-    The complete result (one row per hour, a small table) replaces the
-    stored one after every micro-batch.
+    The complete result (one row per hour, a small table) is published as a
+    new build after every micro-batch; ``read_current`` reads the newest.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        materialize_table(batch, result_path)
 
     stream = (
         spark.readStream.schema(ORDER_SCHEMA)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from kilnflow.sinks.tables import new_load_id
+
 from kilnflow.jobs.lodging import apply_review_loads
 
 REVIEW_SCHEMA = T.StructType(
@@ -32,12 +34,11 @@ def stream_review_loads(
 
     Loads inside a micro-batch are applied in ``loaded_at`` order, so the
     fact is the same however files are grouped into batches.  Rows dated at
-    or before the stored maximum are dropped; a replayed batch rewrites only
-    its own load.
+    or before the stored maximum are dropped, so a replayed batch adds nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_review_loads(spark, batch, fact_path, load_id=f"batch-{batch_id:010d}")
+        apply_review_loads(spark, batch, fact_path, load_id=f"batch-{batch_id:010d}-{new_load_id()}")
 
     stream = (
         spark.readStream.schema(REVIEW_SCHEMA)
