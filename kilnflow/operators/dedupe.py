@@ -50,14 +50,28 @@ def earliest_batch_rows(df: DataFrame, hash_col: str, batch_order: Sequence[str]
 
     This is the set a one-batch-at-a-time loader appends to an empty table
     when it skips hashes already stored: a hash's first batch brings all its
-    copies, later batches bring none.  The first batch per hash is found by a
-    partial ``min`` aggregate and joined back, so the plan stays a shuffle
-    join that adaptive execution can split when one hash is very common.
+    copies, later batches bring none.
+
+    Identical rows are first counted (a partial aggregate, so a row repeated
+    across a third of the input shrinks to one row per batch before any
+    shuffle).  The first batch per hash is a ``min`` over those counted rows
+    and is joined back to them; both sides read the same counted rows, whose
+    shuffle Spark reuses, so the input is scanned and parsed once.  Copies are
+    restored at the end with ``array_repeat``.
     """
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count("*").alias("__copies"))
     order = F.struct(*[F.col(c) for c in batch_order])
-    first = df.groupBy(hash_col).agg(F.min(order).alias("__first"))
-    return (
-        df.join(first, hash_col)
-        .where(F.col("__first") == order)
-        .drop("__first")
+    # Summing the copies keeps the optimizer from folding this aggregate into
+    # the raw rows (a min alone ignores duplicates), so both join sides start
+    # from the same counted rows and share their shuffle.
+    first = (
+        counted.groupBy(hash_col)
+        .agg(F.min(order).alias("__first"), F.sum("__copies").alias("__total"))
+        .where(F.col("__total") > 0)
+        .drop("__total")
+    )
+    kept = counted.join(first, hash_col).where(F.col("__first") == order)
+    return kept.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("__copies").cast("int"))).alias("__c")).drop(
+        "__c"
     )
