@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,8 +109,33 @@ def load_archives(
 
     ledger = LoadTable(spark, f"{root}/processed_archives", LEDGER_SCHEMA)
     ledger.create_if_absent()
+    audit_table = LoadTable(spark, f"{root}/load_audit", AUDIT_SCHEMA)
+    audit_table.create_if_absent()
     todo = archives.join(before_this_load(ledger).select("archive_name"), "archive_name", "left_anti")
-    lines = archive_lines(todo)
+    # Unzipped once: every table, count and audit below reads the persisted lines.
+    lines = archive_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _load_tables(spark, lines, root, load_time, load_id, before_this_load, audit_table)
+        ledger.append(todo.select("archive_name", "received_at"), load_id)
+    finally:
+        lines.unpersist()
+    return audit_table.read_load(load_id)
+
+
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("archive_name", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("offered", T.LongType()),
+        T.StructField("inserted", T.LongType()),
+        T.StructField("skipped", T.LongType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
+
+def _load_tables(spark, lines, root, load_time, load_id, before_this_load, audit_table) -> None:
     audits = []
     for table in LOADED_TABLES:
         name = raw_table_name(table)
@@ -138,9 +164,8 @@ def load_archives(
             .withColumn("skipped", F.col("offered") - F.col("inserted"))
         )
         audits.append(running_sum(audit, BATCH_ORDER, "inserted", "total", base=before))
-    ledger.append(todo.select("archive_name", "received_at"), load_id)
-    return reduce(DataFrame.unionByName, audits).select(
-        "archive_name", "table_name", "offered", "inserted", "skipped", "total", "received_at"
+    audit_table.append(
+        reduce(DataFrame.unionByName, audits).select(*[f.name for f in AUDIT_SCHEMA.fields]), load_id
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ from kilnflow.plans import vet as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.session import new_work_dir, read_table, spread_for_parsing, work_root
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, materialize_table, new_load_id
-from kilnflow.sources.feed import offered_reports, page_offer_counts, rejected_pages
+from kilnflow.sources.feed import offered_reports, page_offer_counts, page_reports, rejected_pages
 
 PAGES = "vet_report_pages"
 # The raw table's fixed reference time for freshness reports of a replay.
@@ -76,6 +77,18 @@ def raw_reports(pages: DataFrame, load_time: Column | None = None) -> DataFrame:
     return _stamp(kept, F.col("fetched_at") if load_time is None else load_time)
 
 
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("offered", T.LongType()),
+        T.StructField("inserted", T.LongType()),
+        T.StructField("skipped", T.LongType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
+
 def land_feed_pages(
     spark: SparkSession,
     pages: DataFrame,
@@ -92,34 +105,46 @@ def land_feed_pages(
     offered, inserted, skipped, total.  Replaying pages appends nothing.
     ``load_time`` stamps ``_created_at`` (default: the current time).
     ``load_id`` names the load's partition and must be new.
+
+    The parsed reports are persisted for the length of the load, so the
+    append and the audit parse the pages once; the audit is stored next to
+    the table (``<raw_path>_audit``) and read back.
     """
     table = LoadTable(spark, raw_path, RAW_SCHEMA)
     table.create_if_absent()
+    audit_table = LoadTable(spark, f"{raw_path}_audit", AUDIT_SCHEMA)
+    audit_table.create_if_absent()
     load_id = load_id or new_load_id()
     if quarantine_path is not None:
         quarantine = LoadTable(spark, quarantine_path, REJECT_SCHEMA)
         quarantine.create_if_absent()
         quarantine.append(rejected_pages(pages).select(*[f.name for f in REJECT_SCHEMA.fields]), load_id)
-    stored = table.read_with_load().where(F.col(LOAD_COL) != load_id).drop(LOAD_COL)
-    before = stored.count()
-    fresh = earliest_batch_rows(offered_reports(pages), "_hash_id", BATCH_ORDER).join(
-        stored.select("_hash_id"), "_hash_id", "left_anti"
-    )
-    table.append(_stamp(fresh, load_time), load_id)
-    inserted = table.read_load(load_id).groupBy("page_id").agg(F.count("*").alias("inserted"))
-    audit = (
-        page_offer_counts(pages)
-        .join(inserted, "page_id", "left")
-        .select(
-            "page_id",
-            "fetched_at",
-            "offered",
-            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+    reports = page_reports(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = table.read_with_load().where(F.col(LOAD_COL) != load_id).drop(LOAD_COL)
+        before = stored.count()
+        offered = reports.where(F.col("raw_payload").isNotNull())
+        fresh = earliest_batch_rows(offered, "_hash_id", BATCH_ORDER).join(
+            stored.select("_hash_id"), "_hash_id", "left_anti"
         )
-        .withColumn("skipped", F.col("offered") - F.col("inserted"))
-    )
-    audit = running_sum(audit, BATCH_ORDER, "inserted", "total", base=before)
-    return audit.select("page_id", "offered", "inserted", "skipped", "total", "fetched_at")
+        table.append(_stamp(fresh, load_time), load_id)
+        inserted = table.read_load(load_id).groupBy("page_id").agg(F.count("*").alias("inserted"))
+        audit = (
+            page_offer_counts(reports)
+            .join(inserted, "page_id", "left")
+            .select(
+                "page_id",
+                "fetched_at",
+                "offered",
+                F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+            )
+            .withColumn("skipped", F.col("offered") - F.col("inserted"))
+        )
+        audit = running_sum(audit, BATCH_ORDER, "inserted", "total", base=before)
+        audit_table.append(audit.select(*[f.name for f in AUDIT_SCHEMA.fields]), load_id)
+    finally:
+        reports.unpersist()
+    return audit_table.read_load(load_id)
 
 
 def _pages(spark: SparkSession, source_dir: str) -> DataFrame:

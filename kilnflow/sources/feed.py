@@ -41,29 +41,33 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_offer_counts(pages: DataFrame) -> DataFrame:
-    """Usable pages with ``offered``, the number of reports in ``results``."""
-    return (
-        pages.select("page_id", "fetched_at", "http_status", "body")
-        .withColumn("__res", _results(F.col("body")))
-        .where((F.col("http_status") == 200) & F.col("__res").isNotNull())
-        .select("page_id", "fetched_at", F.size("__res").cast("bigint").alias("offered"))
-    )
-
-
-def offered_reports(pages: DataFrame) -> DataFrame:
-    """One row per report offered by a usable page.
+def page_reports(pages: DataFrame) -> DataFrame:
+    """One row per report of every usable page, and one row with NULL report text for an empty page.
 
     Columns: page_id, fetched_at, unique_aer_id_number (the report's
-    top-level field as text), raw_payload (compact key-sorted JSON) and
-    _hash_id (hex SHA-256 of raw_payload).  Repeats inside a page stay.
+    top-level field as text), raw_payload (compact key-sorted JSON, NULL
+    only on an empty page's row) and _hash_id.  The page bodies are parsed
+    here once; ``offered_reports`` and ``page_offer_counts`` both derive
+    from this, so a caller that needs both can persist it.
     """
     usable = pages.select("page_id", "fetched_at", "http_status", "body").where(F.col("http_status") == 200)
-    rep = usable.select("page_id", "fetched_at", F.explode(_results(F.col("body"))).alias("__r"))
+    rep = usable.select(
+        "page_id", "fetched_at", _results(F.col("body")).alias("__res")
+    ).where(F.col("__res").isNotNull()).select("page_id", "fetched_at", F.explode_outer("__res").alias("__r"))
     payload = F.to_json(F.col("__r"))
     return rep.select(
         "page_id",
         "fetched_at",
         F.try_variant_get(F.col("__r"), "$.unique_aer_id_number", "string").alias("unique_aer_id_number"),
         payload.alias("raw_payload"),
-    ).withColumn("_hash_id", sha256_hex(F.col("raw_payload")))
+    ).withColumn("_hash_id", F.when(F.col("raw_payload").isNotNull(), sha256_hex(F.col("raw_payload"))))
+
+
+def page_offer_counts(reports: DataFrame) -> DataFrame:
+    """Usable pages with ``offered``, the number of reports in ``results``, from ``page_reports``."""
+    return reports.groupBy("page_id", "fetched_at").agg(F.count("raw_payload").cast("bigint").alias("offered"))
+
+
+def offered_reports(pages: DataFrame) -> DataFrame:
+    """One row per report offered by a usable page (see ``page_reports``); repeats inside a page stay."""
+    return page_reports(pages).where(F.col("raw_payload").isNotNull())
