@@ -30,14 +30,14 @@ def disproportionality(
     is needed for the count.  Marginals are plain aggregates and N is one
     global count.
     """
-    x = exposures.select(F.col(report_col).alias("r"), F.col(exposure_col).alias("x")).distinct()
-    e = events.select(F.col(report_col).alias("r"), F.col(event_col).alias("t")).distinct()
-    both = x.select("r").distinct().join(e.select("r").distinct(), "r")
-    # Both inputs feed four aggregates below; checkpointing the distinct
-    # pairs once keeps their (possibly long) lineage from running four times.
+    # The distinct pairs feed every count below; checkpointing them once
+    # keeps their (possibly long) lineage from running again for each count.
     work_root(exposures.sparkSession)
-    x = x.join(both, "r", "left_semi").checkpoint()
-    e = e.join(both, "r", "left_semi").checkpoint()
+    x = exposures.select(F.col(report_col).alias("r"), F.col(exposure_col).alias("x")).distinct().checkpoint()
+    e = events.select(F.col(report_col).alias("r"), F.col(event_col).alias("t")).distinct().checkpoint()
+    both = x.select("r").distinct().join(e.select("r").distinct(), "r")
+    x = x.join(both, "r", "left_semi")
+    e = e.join(both, "r", "left_semi")
     n_reports = x.select("r").distinct().count()
     # An exposure or event in fewer than min_reports reports cannot reach
     # a >= min_reports, so it is pruned before the pair join.
