@@ -355,20 +355,17 @@ def human_reaction_pair_top(spark: SparkSession, source_dir: str) -> DataFrame:
 def human_duplicate_case_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clusters of current reports that likely describe the same patient and event.
 
-    Two current reports are linked when they share the manufacturer's report
-    number, or when they share a fingerprint of event date, age, sex, weight,
-    origin country and the sorted set of reaction terms (only when date, age
-    and sex are known).  Links are followed transitively (connected
-    components over report-key memberships, never report pairs).  Returns
-    every report in a cluster spanning at least two case ids: caseid,
-    primaryid, cluster_id (smallest primaryid of the cluster), cluster_size.
+    Two current reports are linked when they carry the same manufacturer
+    report number, or when they agree on event date, age, sex and origin
+    country (all known) and share at least one reaction term.  Links are
+    followed transitively: connected components over report-key memberships,
+    never report pairs, so a key shared by many reports costs one row per
+    report.  Returns every report of a cluster spanning at least two case
+    ids: caseid, primaryid, cluster_id (smallest primaryid of the cluster)
+    and cluster_size (reports in it).
     """
     inputs = _Inputs(spark, source_dir)
     d = inputs.demographics().join(inputs.current(), "primaryid", "left_semi").dropDuplicates(["primaryid"])
-    terms = inputs.terms().groupBy("primaryid").agg(
-        F.array_join(F.array_sort(F.collect_set("pt")), "|").alias("terms")
-    )
-    d = d.join(terms, "primaryid", "left")
     mfr = d.where(F.col("mfr_num") != "n/a").select(
         "primaryid", F.concat(F.lit("mfr:"), F.col("mfr_num")).alias("k")
     )
@@ -376,18 +373,20 @@ def human_duplicate_case_clusters(spark: SparkSession, source_dir: str) -> DataF
         (F.col("event_dt") != F.lit(SENTINEL_DATE).cast("timestamp_ntz"))
         & (F.col("age") >= 0)
         & (F.col("gender") != "n/a")
+        & (F.col("origin_country") != "n/a")
+    )
+    fingerprint = F.concat_ws(
+        "#", F.lit("fp"), F.col("event_dt").cast("string"), F.col("age").cast("string"), "gender", "origin_country"
     )
-    fp = d.where(known).select(
-        "primaryid",
-        F.concat_ws(
-            "#", F.lit("fp"), F.col("event_dt").cast("string"), F.col("age").cast("string"), "gender",
-            F.col("wt").cast("string"), "origin_country", F.coalesce("terms", F.lit("")),
-        ).alias("k"),
+    fp = (
+        d.where(known)
+        .select("primaryid", fingerprint.alias("fp"))
+        .join(inputs.terms().distinct(), "primaryid")
+        .select("primaryid", F.concat_ws("#", "fp", "pt").alias("k"))
     )
     comp = connected_components(mfr.unionByName(fp), "primaryid", "k")
     clustered = comp.join(d.select("primaryid", "caseid"), "primaryid")
     spans = clustered.groupBy("component").agg(F.count_distinct("caseid").alias("cases"))
-    return (
-        clustered.join(spans.where(F.col("cases") >= 2), "component")
-        .select("caseid", "primaryid", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))
+    return clustered.join(spans.where(F.col("cases") >= 2), "component").select(
+        "caseid", "primaryid", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size")
     )

@@ -90,3 +90,26 @@ def test_latest_case_version(spark):
     df = spark.createDataFrame(rows, "primaryid bigint, caseid bigint, caseversion bigint, fda_dt timestamp_ntz")
     got = {r.caseid: r.primaryid for r in m.latest_case_version(df).collect()}
     assert got == {1: 13, 2: 22}
+
+
+def test_duplicate_case_clusters_link_on_shared_facts(spark, tmp_path):
+    from kilnflow.jobs import human
+
+    def demo(pid, case, mfr="", event="20240101", age="40", sex="F", country="US"):
+        fields = [pid, case, "1", "I", event, "", "20240102", "20240105", "EXP", "", mfr, "", "", age, "YR",
+                  "", sex, "Y", "70", "KG", "20240103", "", "MD", country, ""]
+        return "$".join(fields)
+
+    # Made-up reports: 11 and 21 share demographics and a reaction term; 31 shares a maker
+    # report number with 41; 51 matches 11's demographics but no term.
+    demo_text = DEMO_HEADER + "\n" + "\n".join([
+        demo("11", "1"), demo("21", "2"), demo("31", "3", mfr="MFR-9", age="50"),
+        demo("41", "4", mfr="MFR-9", age="60"), demo("51", "5"),
+    ])
+    reac = "primaryid$caseid$pt$drug_rec_act\n11$1$Nausea$\n21$2$Nausea$\n21$2$Rash$\n51$5$Fever$\n"
+    arch = archives_df(spark, [("d.zip", {"ASCII/DEMO24Q1.txt": demo_text, "ASCII/REAC24Q1.txt": reac})])
+    src = tmp_path / "src"
+    src.mkdir()
+    arch.write.parquet(str(src / "drug_safety_archives.parquet"))
+    got = {(r.caseid, r.cluster_id, r.cluster_size) for r in human.human_duplicate_case_clusters(spark, str(src)).collect()}
+    assert got == {(1, 11, 2), (2, 11, 2), (3, 31, 2), (4, 31, 2)}
