@@ -179,6 +179,16 @@ def vet_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejected_pages(_pages(spark, source_dir))
 
 
+FEED_REJECTS_SQL = """
+SELECT page_id, fetched_at, http_status,
+       CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'status' ELSE 'unparseable' END AS reason
+FROM vet_report_pages
+WHERE http_status IS NULL OR http_status <> 200 OR body IS NULL
+   OR NOT coalesce(CASE WHEN json_valid(body)
+                        THEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' END, false)
+"""
+
+
 # --- silver ------------------------------------------------------------------
 
 def _stg(spark: SparkSession, source_dir: str) -> DataFrame:

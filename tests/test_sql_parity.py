@@ -2,10 +2,11 @@
 
 import pytest
 
-from kilnflow.jobs import lodging, retail
+from kilnflow.jobs import lodging, retail, vet
 from tests.sqlcheck import assert_same, data_dir, duck
 
 CASES = [
+    (vet.vet_feed_rejects, vet.FEED_REJECTS_SQL),
     (lodging.lodging_listings_with_hosts, lodging.LISTINGS_WITH_HOSTS_SQL),
     (lodging.lodging_fact_reviews, lodging.FACT_REVIEWS_SQL),
     (lodging.lodging_price_by_room_type, lodging.PRICE_BY_ROOM_TYPE_SQL),
