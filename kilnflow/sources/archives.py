@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kilnflow.session import spread_for_parsing
+
 # The four member tables that are loaded, by file-name prefix.
 LOADED_TABLES = ("DEMO", "DRUG", "REAC", "OUTC")
 
@@ -105,16 +107,18 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spread(archives: DataFrame) -> DataFrame:
-    """Archives range-partitioned by name, about one per task.
-
-    An Arrow batch holds whole rows, so this keeps a task from holding many
-    multi-gigabyte archives at once.  Arrival times travel as epoch
-    microseconds so no time zone is applied on the way through Python.
+    """Archive rows ready for the Python readers.
+
+    A large archive table scans as many partitions (each about
+    ``spark.sql.files.maxPartitionBytes`` of archives), so each task already
+    holds a bounded set of archives and no shuffle is added.  A small table
+    that scans as fewer partitions than task slots is spread first so its
+    archives unzip in parallel.  Arrival times travel as epoch microseconds
+    so no time zone is applied on the way through Python.
     """
-    n = max(archives.count(), 1)
-    return archives.select(
-        "archive_name", F.unix_micros("received_at").alias("received_us"), "content"
-    ).repartitionByRange(n, "archive_name")
+    return spread_for_parsing(
+        archives.select("archive_name", F.unix_micros("received_at").alias("received_us"), "content")
+    )
 
 
 def _restore_time(df: DataFrame) -> DataFrame:
