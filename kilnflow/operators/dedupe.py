@@ -33,12 +33,16 @@ def extract_dimension(df: DataFrame, key: str, attrs: Sequence[str]) -> DataFram
 
     Attributes feed the key, so rows of one key agree unless two attribute
     sets collide; then the row first in ascending order of ``attrs`` wins.
-    ``min`` of a struct is a partial aggregate, so a key shared by a third of
-    the rows is still reduced map-side.
+    The distinct (key, attributes) rows are found first by a hash aggregate
+    that combines map-side, so a key shared by a third of the rows shrinks
+    before the shuffle; the ordered ``min`` of a struct, which needs a
+    sort-based aggregate, then only sees those few distinct rows.
     """
     best = F.min(F.struct(*[F.col(a) for a in attrs])).alias("__dim")
     return (
         df.where(F.col(key).isNotNull())
+        .select(key, *attrs)
+        .distinct()
         .groupBy(key)
         .agg(best)
         .select(key, *[F.col(f"__dim.{a}").alias(a) for a in attrs])

@@ -32,7 +32,7 @@ def sentiment_pipeline(text_col: str = "text", features: int = 1 << 18) -> Pipel
     tf = HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=features)
     idf = IDF(inputCol="__tf", outputCol="__features", minDocFreq=2)
     lr = LogisticRegression(
-        featuresCol="__features", labelCol="__label", family="multinomial", maxIter=50, regParam=0.01,
+        featuresCol="__features", labelCol="__label", family="multinomial", maxIter=25, regParam=0.01,
         probabilityCol="__prob", predictionCol="__pred",
     )
     return Pipeline(stages=[tok, bigrams, merge, tf, idf, lr])
