@@ -32,8 +32,8 @@ def rounded_int(c: Column, default: int | None = -1) -> Column:
 
 
 def strict_bigint(c: Column, what: str) -> Column:
-    """Text of digits → bigint; NULL stays NULL; any other text fails the job."""
-    parsed = F.when(c.rlike(r"^\s*[+-]?\d+\s*$"), F.trim(c)).try_cast("bigint")
+    """Text of digits → bigint; NULL stays NULL; any other text (or an overflow) fails the job."""
+    parsed = F.when(c.rlike(r"^\d+$"), c).try_cast("bigint")
     return F.when(c.isNull(), F.lit(None).cast("bigint")).otherwise(
         F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), c)).cast("bigint"))
     )

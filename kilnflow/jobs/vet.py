@@ -282,8 +282,8 @@ def star_models(stg: DataFrame) -> dict[str, DataFrame]:
 
 # Declared checks of the raw table and the star's dimensions.
 DECLARED_CHECKS = [
-    CheckSpec("raw_reports", "_hash_id", "unique"),
-    CheckSpec("raw_reports", "_hash_id", "not_null"),
+    CheckSpec("vet_feed_load", "_hash_id", "unique"),
+    CheckSpec("vet_feed_load", "_hash_id", "not_null"),
     CheckSpec("vet_dim_case", "report_id", "not_null"),
     CheckSpec("vet_dim_case", "unique_aer_id_number", "not_null"),
     CheckSpec("vet_dim_case", "unique_aer_id_number", "unique"),
@@ -298,7 +298,7 @@ DECLARED_CHECKS = [
 
 
 def quality_tests(raw: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
-    return quality_report({"raw_reports": raw, **models}, DECLARED_CHECKS)
+    return quality_report({"vet_feed_load": raw, **models}, DECLARED_CHECKS)
 
 
 def vet_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,7 +353,7 @@ def vet_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def vet_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Age of the newest raw load against the 90-day warn and 100-day error limits."""
     raw = raw_reports(_pages(spark, source_dir))
-    return check_freshness(raw, "raw_reports", "_created_at", AS_OF, 90, 100)
+    return check_freshness(raw, "vet_feed_load", "_created_at", AS_OF, 90, 100)
 
 
 # --- checks and analyses -----------------------------------------------------
