@@ -114,7 +114,14 @@ def fact_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def lodging_fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_reviews(_reviews(spark, source_dir))
+    """Run the incremental load of every review load into a new fact table and return it.
+
+    All loads go in one batch; the cutoff logic applies them in ``loaded_at``
+    order, so the table equals load-by-load application (``fact_reviews``).
+    """
+    path = f"{new_work_dir(spark, 'lodging_fact')}/lodging_fact_reviews"
+    apply_review_loads(spark, _reviews(spark, source_dir), path)
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
 def lodging_fact_reviews_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
