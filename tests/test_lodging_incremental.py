@@ -58,3 +58,13 @@ def test_schema_change_is_refused(spark):
     with pytest.raises(ValueError):
         jobs.apply_review_loads(spark, changed, f"{root}/fact")
     assert spark.read.parquet(f"{root}/fact").count() == 1
+
+
+def test_refresh_twice_adds_nothing(spark):
+    from tests.sqlcheck import data_dir
+
+    root = new_work_dir(spark, "test_lodging_refresh")
+    first = {r.model: r.rows for r in jobs.refresh(spark, data_dir("sf0.001"), root).collect()}
+    second = {r.model: r.rows for r in jobs.refresh(spark, data_dir("sf0.001"), root).collect()}
+    assert first == second
+    assert first["lodging_fact_reviews"] == jobs.lodging_fact_reviews(spark, data_dir("sf0.001")).count()

@@ -130,3 +130,16 @@ def test_outcomes_all_kept_and_reactions_repeat(spark):
     assert m.dim_reaction(rc).count() == 1
     models = jobs.star_models(stg)
     assert jobs.fact_key_orphans(models).count() == 0
+
+
+def test_star_refresh_is_repeatable(spark):
+    from tests.sqlcheck import data_dir
+
+    pages = jobs._pages(spark, data_dir("sf0.001"))
+    root = new_work_dir(spark, "test_vet_star")
+    first, checks = jobs.refresh_star(spark, pages, root)
+    second, _ = jobs.refresh_star(spark, pages, root)
+    a = {r.model: r.rows for r in first.collect()}
+    assert a == {r.model: r.rows for r in second.collect()}
+    assert len(a) == 14 and a["vet_events"] == jobs.vet_events(spark, data_dir("sf0.001")).count()
+    assert checks.count() == 12
