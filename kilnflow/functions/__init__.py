@@ -2,6 +2,7 @@
 
 from kilnflow.functions.casts import (
     decode_flag,
+    fill_defaults,
     parse_money,
     parse_signed_int,
     parse_utc_timestamp,
@@ -22,6 +23,7 @@ __all__ = [
     "SENTINEL_DATE",
     "compact_date",
     "decode_flag",
+    "fill_defaults",
     "key_hash",
     "parse_money",
     "parse_signed_int",

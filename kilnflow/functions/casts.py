@@ -6,7 +6,7 @@ failed job) instead of inheriting the session's cast mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -21,16 +21,25 @@ def decode_flag(c: Column, true: str = "t", false: str = "f") -> Column:
     return F.when(c == F.lit(true), F.lit(True)).when(c == F.lit(false), F.lit(False))
 
 
-def rounded_int(c: Column, default: int | None = -1) -> Column:
+def rounded_int(c: Column, default: int | None = -1, strict: bool = False) -> Column:
     """Decimal text → int, rounding half away from zero ('72.5' → 73).
 
-    NULL, junk and out-of-range text give ``default``.
+    NULL, junk and out-of-range text give ``default``; with ``strict`` junk
+    and out-of-range text fail the job (NULL still gives ``default``).
     """
     num = F.when(c.rlike(_NUMBER), F.trim(c)).try_cast("decimal(38,10)")
     out = F.round(num, 0).try_cast("int")
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("not a number: "), c)).cast("int")
+        out = F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.coalesce(out, bad))
     return out if default is None else F.coalesce(out, F.lit(default))
 
 
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace NULL in each named column with its default, in one projection."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
 def strict_bigint(c: Column, what: str) -> Column:
     """Text of digits → bigint; NULL stays NULL; any other text (or an overflow) fails the job."""
     parsed = F.when(c.rlike(r"^\d+$"), c).try_cast("bigint")

@@ -14,14 +14,18 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def compact_date(c: Column, sentinel: dt.date | None = SENTINEL_DATE) -> Column:
+def compact_date(c: Column, sentinel: dt.date | None = SENTINEL_DATE, strict: bool = False) -> Column:
     """'yyyyMMdd' text of exactly 8 digits that is a real day → date.
 
     NULL, partial ('202401'), impossible ('20240230') or other text give
-    ``sentinel`` (or NULL when it is None).
+    ``sentinel`` (or NULL when it is None).  With ``strict`` a non-NULL text
+    that is not such a date fails the job instead.
     """
     t = c.cast("string")
     parsed = F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("not a yyyyMMdd date: "), t)).cast("date")
+        parsed = F.when(t.isNull(), F.lit(None).cast("date")).otherwise(F.coalesce(parsed, bad))
     return parsed if sentinel is None else F.coalesce(parsed, F.lit(sentinel))
 
 

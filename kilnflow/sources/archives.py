@@ -93,6 +93,25 @@ def member_route(member_name: str) -> tuple[str | None, str | None]:
     return None, "unknown_table"
 
 
+def read_landing_archives(spark, folder: str) -> DataFrame:
+    """Every ZIP file directly in a landing folder as (archive_name, received_at, content).
+
+    The arrival time is the file's modification time.  This is the batch
+    counterpart of the archive stream.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "false")
+        .load(folder)
+        .select(
+            F.element_at(F.split("path", "/"), -1).alias("archive_name"),
+            F.col("modificationTime").alias("received_at"),
+            "content",
+        )
+    )
+
+
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []

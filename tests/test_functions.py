@@ -73,3 +73,20 @@ def test_utc_calendar_parts(spark):
     assert col_values(df, utc_date(F.col("v"))) == [dt.date(2024, 3, 1)]
     hour = col_values(df, F.unix_micros(utc_hour_start(F.col("v"))))[0]
     assert hour == int(dt.datetime(2024, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def test_strict_variants_fail_on_junk(spark):
+    ok = one_col(spark, ["20240101", None])
+    assert col_values(ok, compact_date(F.col("v"), strict=True)) == [dt.date(2024, 1, 1), dt.date(9999, 12, 31)]
+    with pytest.raises(Exception):
+        one_col(spark, ["202401"]).select(compact_date(F.col("v"), strict=True)).collect()
+    assert col_values(one_col(spark, ["72.5", None]), rounded_int(F.col("v"), strict=True)) == [73, -1]
+    with pytest.raises(Exception):
+        one_col(spark, ["abc"]).select(rounded_int(F.col("v"), strict=True)).collect()
+
+
+def test_fill_defaults(spark):
+    from kilnflow.functions import fill_defaults
+
+    df = spark.createDataFrame([(None, None), ("x", 3)], "a string, b int")
+    assert [tuple(r) for r in fill_defaults(df, {"a": "n/a", "b": -1}).collect()] == [("n/a", -1), ("x", 3)]

@@ -113,3 +113,18 @@ def test_duplicate_case_clusters_link_on_shared_facts(spark, tmp_path):
     arch.write.parquet(str(src / "drug_safety_archives.parquet"))
     got = {(r.caseid, r.cluster_id, r.cluster_size) for r in human.human_duplicate_case_clusters(spark, str(src)).collect()}
     assert got == {(1, 11, 2), (2, 11, 2), (3, 31, 2), (4, 31, 2)}
+
+
+def test_read_landing_archives(spark, tmp_path):
+    import os
+
+    from kilnflow.sources.archives import read_landing_archives
+
+    # Made-up archives dropped in a landing folder.
+    for i, name in enumerate(["a.zip", "b.zip"]):
+        path = tmp_path / name
+        path.write_bytes(make_zip({"ASCII/OUTC1.txt": "primaryid$caseid$outc_cod\n1$1$DE\n"}))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    got = sorted((r.archive_name, r.received_at.timestamp()) for r in read_landing_archives(spark, str(tmp_path)).collect())
+    assert got == [("a.zip", 1_700_000_000.0), ("b.zip", 1_700_000_001.0)]
