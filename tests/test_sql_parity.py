@@ -36,3 +36,19 @@ CASES = [
 def test_matches_sql(spark, fn, sql, sf):
     src = data_dir(sf)
     assert_same(fn(spark, src), duck(src), sql)
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (retail.retail_daily_revenue, retail.DAILY_REVENUE_SQL),
+    (retail.retail_cohort_retention, retail.COHORT_RETENTION_SQL),
+    (lodging.lodging_listing_monthly_reviews, lodging.LISTING_MONTHLY_REVIEWS_SQL),
+    (lodging.lodging_listings_with_hosts, lodging.LISTINGS_WITH_HOSTS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_results_do_not_depend_on_session_time_zone(spark, fn, sql):
+    src = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(fn(spark, src), duck(src), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
