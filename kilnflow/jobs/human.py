@@ -39,7 +39,7 @@ from kilnflow.sources.archives import (
 )
 
 ARCHIVES = "drug_safety_archives"
-# Fixed reference time of the freshness report.
+# Fixed as-of time of the freshness report.
 AS_OF = dt.datetime(2024, 9, 30, tzinfo=dt.timezone.utc)
 BATCH_ORDER = ["received_at", "archive_name"]
 

@@ -22,7 +22,7 @@ from kilnflow.session import new_work_dir, read_table
 from kilnflow.sinks.incremental import APPENDED, CUTOFF, append_incremental, plan_cursor_loads
 from kilnflow.sinks.tables import materialize_table, materialize_view, new_load_id
 
-# Fixed reference time of the freshness report.
+# Fixed as-of time of the freshness report.
 AS_OF = dt.datetime(2024, 7, 15, tzinfo=dt.timezone.utc)
 
 FACT_COLUMNS = ["listing_id", "review_date", "reviewer_name", "review_text", "review_sentiment"]

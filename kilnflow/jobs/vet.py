@@ -30,7 +30,7 @@ from kilnflow.sinks.tables import LOAD_COL, LoadTable, materialize_table, new_lo
 from kilnflow.sources.feed import offered_reports, page_offer_counts, page_reports, rejected_pages
 
 PAGES = "vet_report_pages"
-# The raw table's fixed reference time for freshness reports of a replay.
+# Fixed as-of time of the freshness report.
 AS_OF = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
 
 RAW_SCHEMA = T.StructType(
