@@ -168,7 +168,7 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     rows: list[tuple] = []
                     header = None
                     with zf.open(info) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
                         for line_no, line in enumerate(text):
                             line = line.rstrip("\n").rstrip("\r")
                             if header is None:

@@ -128,3 +128,11 @@ def test_read_landing_archives(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not an archive")
     got = sorted((r.archive_name, r.received_at.timestamp()) for r in read_landing_archives(spark, str(tmp_path)).collect())
     assert got == [("a.zip", 1_700_000_000.0), ("b.zip", 1_700_000_001.0)]
+
+
+def test_lone_carriage_return_stays_in_its_field(spark):
+    # Made-up member whose text field holds a bare carriage return.
+    text = "primaryid$caseid$pt$drug_rec_act\r\n11$1$Rash\rItch$\r\n12$1$Fever$\n"
+    arch = archives_df(spark, [("r.zip", {"ASCII/REAC1.txt": text})])
+    rows = sorted((r.primaryid, r.pt) for r in jobs.raw_rows(arch, "REAC").collect())
+    assert rows == [("11", "Rash\rItch"), ("12", "Fever")]
