@@ -1,21 +1,83 @@
 """Paged JSON feed: usable pages, rejected pages and the reports they offer.
 
-A page row carries (page_id, fetched_at, http_status, body).  The body is
-parsed once into a variant; the report array is taken straight from it and
-every report is re-rendered as compact JSON with sorted keys, so two reports
-that are equal JSON values get the same text and the same content hash.
+A page row carries (page_id, fetched_at, http_status, body).  Each body is
+parsed once, in an Arrow-batched pandas UDF, into its list of reports; every
+report is re-rendered as compact JSON with sorted keys, so two reports that
+are equal JSON values (whatever their key order or spacing) get the same
+text and the same content hash.  Rendering is done in Python because it
+must keep numbers exactly as written (``30.0`` stays ``30.0``, not ``30``),
+which Spark's JSON and variant functions normalize; everything after the
+rendering runs in Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from kilnflow.functions.hashing import sha256_hex
 
-
-def _results(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>")
+PARSED_PAGE = T.StructType(
+    [
+        T.StructField("usable", T.BooleanType()),
+        T.StructField(
+            "reports",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("unique_aer_id_number", T.StringType()),
+                        T.StructField("raw_payload", T.StringType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
+# The parser runs in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reject_constant(name: str):
+    raise ValueError(f"not JSON: {name}")
+
+
+def page_reports_of(body: str | None) -> tuple[bool, list[dict] | None]:
+    """(usable, reports) of one body; a usable body is a JSON object whose ``results`` is an array."""
+    if body is None:
+        return False, None
+    try:
+        doc = json.loads(body, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return False, None
+    results = doc.get("results") if isinstance(doc, dict) else None
+    if not isinstance(results, list):
+        return False, None
+    out = []
+    for r in results:
+        uid = r.get("unique_aer_id_number") if isinstance(r, dict) else None
+        if uid is not None and not isinstance(uid, str):
+            uid = json.dumps(uid)
+        out.append({"unique_aer_id_number": uid, "raw_payload": json.dumps(r, sort_keys=True, separators=(",", ":"))})
+    return True, out
+
+
+@pandas_udf(PARSED_PAGE)
+def parse_page_bodies(bodies: pd.Series) -> pd.DataFrame:
+    """Vectorized ``page_reports_of`` over an Arrow batch of bodies."""
+    parsed = [page_reports_of(b) for b in bodies]
+    return pd.DataFrame({"usable": [u for u, _ in parsed], "reports": [r for _, r in parsed]})
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id", "fetched_at", "http_status", parse_page_bodies("body").alias("__p"))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -24,18 +86,17 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     A page is usable when its status is 200 and its body is a JSON object
     whose ``results`` is an array (an empty array is usable).
     """
-    res = _results(F.col("body"))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("status"))
-        .when(res.isNull(), F.lit("unparseable"))
+        .when(~F.col("__p.usable"), F.lit("unparseable"))
     )
-    return pages.withColumn("reason", reason)
+    return _parsed(pages).withColumn("reason", reason).drop("__p")
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """One row per unusable page: page_id, fetched_at, http_status, reason."""
     return (
-        classify_pages(pages.select("page_id", "fetched_at", "http_status", "body"))
+        classify_pages(pages)
         .where(F.col("reason").isNotNull())
         .select("page_id", "fetched_at", "http_status", "reason")
     )
@@ -46,20 +107,18 @@ def page_reports(pages: DataFrame) -> DataFrame:
 
     Columns: page_id, fetched_at, unique_aer_id_number (the report's
     top-level field as text), raw_payload (compact key-sorted JSON, NULL
-    only on an empty page's row) and _hash_id.  The page bodies are parsed
-    here once; ``offered_reports`` and ``page_offer_counts`` both derive
-    from this, so a caller that needs both can persist it.
+    only on an empty page's row) and _hash_id (hex SHA-256 of raw_payload).
+    The page bodies are parsed here once; ``offered_reports`` and
+    ``page_offer_counts`` both derive from this, so a caller that needs both
+    can persist it.
     """
-    usable = pages.select("page_id", "fetched_at", "http_status", "body").where(F.col("http_status") == 200)
-    rep = usable.select(
-        "page_id", "fetched_at", _results(F.col("body")).alias("__res")
-    ).where(F.col("__res").isNotNull()).select("page_id", "fetched_at", F.explode_outer("__res").alias("__r"))
-    payload = F.to_json(F.col("__r"))
+    usable = _parsed(pages.where(F.col("http_status") == 200)).where(F.col("__p.usable"))
+    rep = usable.select("page_id", "fetched_at", F.explode_outer("__p.reports").alias("__r"))
     return rep.select(
         "page_id",
         "fetched_at",
-        F.try_variant_get(F.col("__r"), "$.unique_aer_id_number", "string").alias("unique_aer_id_number"),
-        payload.alias("raw_payload"),
+        F.col("__r.unique_aer_id_number").alias("unique_aer_id_number"),
+        F.col("__r.raw_payload").alias("raw_payload"),
     ).withColumn("_hash_id", F.when(F.col("raw_payload").isNotNull(), sha256_hex(F.col("raw_payload"))))
 
 

@@ -1,6 +1,7 @@
 """Veterinary landing and silver models against a plain-Python reading of the same pages."""
 
 import datetime as dt
+import hashlib
 import json
 import os
 from decimal import ROUND_HALF_UP, Decimal
@@ -16,7 +17,7 @@ SENTINEL = dt.date(9999, 12, 31)
 
 
 def canon(r):
-    return json.dumps(r, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(r, sort_keys=True, separators=(",", ":"))
 
 
 def stored_reports(path):
@@ -139,8 +140,9 @@ def test_landing_and_silver_match_python(spark, sf):
     path = os.path.join(data_dir(sf), "vet_report_pages.parquet")
     stored = stored_reports(path)
     raw = jobs.raw_reports(jobs._pages(spark, data_dir(sf)))
-    got = sorted((r.page_id, r.unique_aer_id_number or "") for r in raw.collect())
-    assert got == sorted((p, r.get("unique_aer_id_number") or "") for p, r in stored)
+    got = sorted((r.page_id, r.unique_aer_id_number or "", r.raw_payload, r._hash_id) for r in raw.collect())
+    want = [(p, r.get("unique_aer_id_number") or "", canon(r)) for p, r in stored]
+    assert got == sorted((p, u, c, hashlib.sha256(c.encode("utf-8")).hexdigest()) for p, u, c in want)
 
     stg = m.stg_payload(raw)
     ev = m.events(stg).select(
