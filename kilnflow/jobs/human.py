@@ -150,7 +150,11 @@ def _load_tables(spark, lines, root, load_time, load_id, before_this_load, audit
         )
         ts = F.current_timestamp() if load_time is None else load_time
         target.append(_stamp(fresh, cols, ts, keep=("archive_name",)), load_id)
-        offered = rows.groupBy("archive_name", "received_at").agg(F.count("*").alias("offered"))
+        offered = (
+            lines.where(F.col("table_name") == table)
+            .groupBy("archive_name", "received_at")
+            .agg(F.count("line").alias("offered"))
+        )
         inserted = target.read_load(load_id).groupBy("archive_name").agg(F.count("*").alias("inserted"))
         audit = (
             offered.join(inserted, "archive_name", "left")

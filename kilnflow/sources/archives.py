@@ -173,6 +173,8 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             line = line.rstrip("\n").rstrip("\r")
                             if header is None:
                                 header = line
+                                # A marker row (no line) records the member even if it has no data.
+                                rows.append((name, received, info.filename, table, header, 0, None))
                                 continue
                             if line == "":
                                 continue
@@ -188,6 +190,8 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     """One row per data line of every loaded member, with its header line.
 
     Lines end with LF or CRLF; the first line of a member is its header.
+    Each member also yields one marker row with a NULL line, so a member
+    without data rows is still seen.
     The archive bytes are read once, on the executor that holds the row.
     """
     return _restore_time(_spread(archives).mapInPandas(_lines, LINE_SCHEMA))
@@ -218,7 +222,7 @@ def parse_table(lines: DataFrame, table: str, columns: list[str] | None = None)
     from kilnflow.functions.hashing import key_hash
 
     cols = columns if columns is not None else header_columns(lines, table)
-    rows = lines.where(F.col("table_name") == table).select(
+    rows = lines.where((F.col("table_name") == table) & F.col("line").isNotNull()).select(
         "archive_name",
         "received_at",
         F.split(F.col("header"), r"\$", -1).alias("__h"),

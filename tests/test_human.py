@@ -136,3 +136,11 @@ def test_lone_carriage_return_stays_in_its_field(spark):
     arch = archives_df(spark, [("r.zip", {"ASCII/REAC1.txt": text})])
     rows = sorted((r.primaryid, r.pt) for r in jobs.raw_rows(arch, "REAC").collect())
     assert rows == [("11", "Rash\rItch"), ("12", "Fever")]
+
+
+def test_member_without_rows_is_audited(spark):
+    head = "primaryid$caseid$outc_cod\n"
+    arch = archives_df(spark, [("a.zip", {"ASCII/OUTC1.txt": head + "1$1$DE\n"}), ("b.zip", {"ASCII/OUTC2.txt": head})])
+    audit = jobs.load_archives(spark, arch, new_work_dir(spark, "test_empty_member")).collect()
+    got = sorted((r.archive_name, r.offered, r.inserted, r.total) for r in audit if r.table_name == "SRC_OUTC")
+    assert got == [("a.zip", 1, 1, 1), ("b.zip", 0, 0, 1)]
