@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kilnflow.functions.dates import utc_hour_start
-from kilnflow.sinks.tables import materialize_table
+from kilnflow.sinks.tables import LoadTable, new_load_id
 
 ORDER_SCHEMA = T.StructType(
     [
@@ -37,6 +37,16 @@ def hourly_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def stream_hourly_revenue(
     spark: SparkSession,
     landing_dir: str,
@@ -45,14 +55,20 @@ def stream_hourly_revenue(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a stream over order files that keeps the hourly table at ``result_path`` current.
+    """Start a stream over order files that keeps the hourly totals at ``result_path`` current.
 
-    The complete result (one row per hour, a small table) is published as a
-    new build after every micro-batch; ``read_current`` reads the newest.
+    The stream runs in update mode: each micro-batch emits only the hours
+    whose totals changed, and they are appended to a change log (one load
+    partition per batch).  ``read_hourly_revenue`` returns the newest value
+    of every hour.  A replayed batch appends the same values again, which
+    changes nothing for readers.
     """
+    table = LoadTable(spark, result_path, CHANGE_SCHEMA)
+    table.create_if_absent()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        materialize_table(batch, result_path)
+        changes = batch.select("window_start", "orders", "revenue", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        table.append(changes, f"batch-{batch_id:010d}-{new_load_id()}")
 
     stream = (
         spark.readStream.schema(ORDER_SCHEMA)
@@ -61,9 +77,16 @@ def stream_hourly_revenue(
     )
     writer = (
         hourly_revenue(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_hourly_revenue(spark: SparkSession, result_path: str) -> DataFrame:
+    """The current total of every hour: its newest entry in the change log."""
+    changes = LoadTable(spark, result_path, CHANGE_SCHEMA).read()
+    latest = F.max_by(F.struct("orders", "revenue"), "batch_id").alias("v")
+    return changes.groupBy("window_start").agg(latest).select("window_start", "v.orders", "v.revenue")
