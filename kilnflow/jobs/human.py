@@ -100,7 +100,8 @@ def load_archives(
     ``_created_at`` (default: now), records the archives as processed and
     returns the audit: archive_name, table_name, offered, inserted, skipped,
     total.  Replaying archives appends nothing.  ``load_id`` names the
-    load's partitions and must be new.
+    load's partitions and must be new.  A batch whose member headers bring
+    columns the stored table lacks is refused before anything is written.
     """
     load_id = load_id or new_load_id()
 
