@@ -33,3 +33,14 @@ def test_keep_first_limits_groups_before_the_shuffle(spark):
     df = spark.range(100).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
     plan = plan_of(keep_first(df, ["k"], [F.col("v").desc()]))
     assert "WindowGroupLimit" in plan
+
+
+def test_first_batch_dedupe_reads_its_input_once(spark):
+    from kilnflow.operators import earliest_batch_rows
+
+    df = spark.range(1000).select(
+        (F.col("id") % 37).cast("string").alias("h"), (F.col("id") % 5).alias("batch"), F.col("id").alias("v")
+    ).select("h", "batch", F.col("h").alias("payload"))
+    out = earliest_batch_rows(df, "h", ["batch"])
+    out.collect()
+    assert "ReusedExchange" in plan_of(out)
