@@ -31,6 +31,7 @@ from kilnflow.session import new_work_dir, read_table, work_root
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
 from kilnflow.sources.archives import (
     LOADED_TABLES,
+    all_header_columns,
     TABLE_COLUMNS,
     archive_lines,
     archive_members,
@@ -206,10 +207,11 @@ class _Inputs:
         work_root(spark)
         self.archives = _archives(spark, source_dir)
         self.lines = archive_lines(self.archives).checkpoint()
+        self.columns = all_header_columns(self.lines)
         self._current: DataFrame | None = None
 
     def src(self, table: str) -> DataFrame:
-        return raw_rows(self.archives, table, lines=self.lines)
+        return raw_rows(self.archives, table, self.columns[table], lines=self.lines)
 
     def demographics(self) -> DataFrame:
         return m.demographics(self.src("DEMO"))

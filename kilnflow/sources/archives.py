@@ -197,13 +197,8 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return _restore_time(_spread(archives).mapInPandas(_lines, LINE_SCHEMA))
 
 
-def header_columns(lines: DataFrame, table: str) -> list[str]:
-    """The table's expected columns followed by any extra header names seen.
-
-    Reads only the distinct headers (one per member), a list bounded by the
-    number of members, not by the rows.
-    """
-    headers = [r[0] for r in lines.where(F.col("table_name") == table).select("header").distinct().collect()]
+def columns_from_headers(table: str, headers: list[str]) -> list[str]:
+    """The table's expected columns followed by any extra names in ``headers``, in a stable order."""
     expected = list(TABLE_COLUMNS[table])
     extra: list[str] = []
     for h in sorted(headers):
@@ -213,6 +208,22 @@ def header_columns(lines: DataFrame, table: str) -> list[str]:
     return expected + extra
 
 
+def all_header_columns(lines: DataFrame) -> dict[str, list[str]]:
+    """Columns of every loaded table from one pass over the distinct headers (one per member)."""
+    pairs = lines.select("table_name", "header").distinct().collect()
+    return {t: columns_from_headers(t, [h for tt, h in pairs if tt == t]) for t in LOADED_TABLES}
+
+
+def header_columns(lines: DataFrame, table: str) -> list[str]:
+    """The table's expected columns followed by any extra header names seen.
+
+    Reads only the distinct headers (one per member), a list bounded by the
+    number of members, not by the rows.
+    """
+    headers = [r[0] for r in lines.where(F.col("table_name") == table).select("header").distinct().collect()]
+    return columns_from_headers(table, headers)
+
+
 def parse_table(lines: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """Rows of one raw table: every header-named field as text, empty → NULL.
 
