@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnflow.llm.benchmark_search import benchmark_passages
+from kilnflow.llm.fair_toxicity import fit_toxicity, toxicity_score
+from kilnflow.llm.hidden_markov import hidden_markov_scores
+from kilnflow.llm.license_match import license_matches
 from kilnflow.llm.near_duplicates import near_duplicate_classes
+from kilnflow.llm.perspectives import rotated_perspectives
 from kilnflow.llm.repetition import repeats_too_much, repetition_measures
+from kilnflow.llm.shuffled_shards import shuffled_shards
+from kilnflow.llm.source_mixing import mixed_sources
 from kilnflow.session import read_table
 
+#: Documents scoring this much or more count as toxic.
+TOXIC = 0.3
+SHARDS = 40
+
+#: The first sources are curated; the rest comes from the open web.
+CURATED = ("src1", "src2", "src3", "src4", "src5")
+#: Curated text counts half as much as web text, and English as much as three other languages.
+MIX_WEIGHTS = {("web",): 2.0, ("web", "en"): 3.0, ("curated", "en"): 3.0}
+
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of every document on four-word shingles; one document of each class is kept."""
@@ -40,3 +55,68 @@ def repetition_rules(spark: SparkSession, source_dir: str) -> DataFrame:
         "repetition.*",
         repeats_too_much().alias("repeats"),
     ).select("*", failed.alias("base_failed"), (~failed & ~F.col("repeats")).alias("kept"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity score of every document; a quarter of the labels is held out from learning."""
+    model = fit_toxicity(read_table(spark, source_dir, "documents"), learning_labels(spark, source_dir))
+    scored = read_table(spark, source_dir, "documents").select(
+        "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), toxicity_score(model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def learning_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that the toxicity model may learn from."""
+    return read_table(spark, source_dir, "labels").where(_fold("doc_id", 4) != 2)
+
+
+def _fold(id_col: str, folds: int):
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every passage of a document that matches a licence template, with its similarity and word range."""
+    matched = license_matches(read_table(spark, source_dir, "documents"))
+    return matched.select("doc_id", F.inline("licenses"))
+
+
+def chat_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation as training text, once for each participant as the assistant."""
+    return rotated_perspectives(read_table(spark, source_dir, "conversations"))
+
+
+def mix_levels() -> dict[str, Column]:
+    """The source tree: domain, language, source."""
+    domain = F.when(F.col("source").isin(*CURATED), "curated").otherwise("web")
+    return {"domain": domain, "language": F.col("lang"), "source": F.col("source")}
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents the training mixture takes, in which epochs, with their place in the source tree."""
+    docs = read_table(spark, source_dir, "documents")
+    return mixed_sources(docs, mix_levels(), MIX_WEIGHTS).select("doc_id", "epoch", "mix.*", "n_chars")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in random order over shards whose row counts differ by one at most."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    sized = read_table(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return shuffled_shards(sized, SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def hidden_markov_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document by a hidden Markov model; a seventh of them is held out from training."""
+    held_out = _fold("doc_id", 7) == 2
+    scores = hidden_markov_scores(read_table(spark, source_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
