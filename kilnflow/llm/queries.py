@@ -11,6 +11,7 @@ from kilnflow.llm.hidden_markov import hidden_markov_scores
 from kilnflow.llm.license_match import license_matches
 from kilnflow.llm.near_duplicates import near_duplicate_classes
 from kilnflow.llm.perspectives import rotated_perspectives
+from kilnflow.llm.repeated_passages import repeated_passages
 from kilnflow.llm.repetition import repeats_too_much, repetition_measures
 from kilnflow.llm.shuffled_shards import shuffled_shards
 from kilnflow.llm.source_mixing import mixed_sources
@@ -120,3 +121,8 @@ def hidden_markov_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame
     held_out = _fold("doc_id", 7) == 2
     scores = hidden_markov_scores(read_table(spark, source_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def passage_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, nearly or exactly, with an earlier one."""
+    return repeated_passages(read_table(spark, source_dir, "documents"))
