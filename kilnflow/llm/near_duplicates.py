@@ -114,21 +114,31 @@ def near_duplicate_classes(
         ),
         "pivot-links",
     )
-    found = _components(first)
 
-    # Buckets that still hold several components: what the pivot has not linked meets the rest.
-    state = buckets.where("size > 2").join(found, "digest", "left").withColumn(
-        "component", F.coalesce("component", "digest")
+    # Who is not linked to a bucket's pivot meets the rest of the bucket.
+    state = stored(
+        buckets.where("size > 2")
+        .join(pivots, "bucket")
+        .join(first.withColumn("linked", F.lit(True)), ["digest", "pivot"], "left")
+        .withColumn("outside", F.col("linked").isNull() & (F.col("digest") != F.col("pivot")))
+        .drop("linked"),
+        "state",
+    )
+    # Of buckets with the same members, the one of the first band does the work.
+    members_hash = F.bit_xor(F.xxhash64("digest"))
+    left_over = (
+        state.groupBy("bucket", "band", "size")
+        .agg(F.count_if("outside").alias("outsiders"), members_hash.alias("members"))
+        .where("outsiders > 0")
+        .groupBy("members", "size")
+        .agg(F.min(F.struct("band", "bucket", "outsiders")).alias("kept"))
+        .select("kept.bucket", "kept.outsiders")
     )
-    state = stored(state.join(pivots, "bucket"), "state")
-    main = state.where("digest = pivot").select("bucket", F.col("component").alias("main"))
-    state = state.join(main, "bucket").withColumn("outside", F.col("component") != F.col("main"))
-    left_over = state.groupBy("bucket").agg(F.count_if("outside").alias("outsiders")).where("outsiders > 0")
     left_over = stored(left_over, "left-over")
     blocks = state.join(left_over, "bucket").join(sets.select(*side), "digest")
     n_out, n_all = F.ceil(F.col("outsiders") / BLOCK), F.ceil(F.col("size") / BLOCK)
     spot = F.xxhash64("digest")
-    part = ["bucket", "band", "digest", "component", "signature", "shingles"]
+    part = ["bucket", "band", "digest", "outside", "signature", "shingles"]
     asking = blocks.where("outside").select(
         *part,
         F.lit(True).alias("asks"),
@@ -142,13 +152,14 @@ def near_duplicate_classes(
         F.pmod(spot, n_all).alias("j"),
     )
 
-    def linked_block(block: pd.DataFrame) -> pd.DataFrame:
-        return _linked_block(block, similarity_percent, miss)
-
+    block = ["bucket", "i", "j"]
     second = (
         asking.unionByName(asked)
-        .groupBy("bucket", "i", "j")
-        .applyInPandas(linked_block, "digest binary, pivot binary")
+        .repartition(*block)
+        .sortWithinPartitions(*block)
+        .mapInPandas(
+            partial(_linked_blocks, percent=similarity_percent, miss=miss), "digest binary, pivot binary"
+        )
     )
     links = stored(first.unionByName(second.distinct()), "links")
     linked = _components(links).join(classes, "digest")
@@ -270,26 +281,41 @@ def _linked_pairs(frames: Iterable[pd.DataFrame], percent: int, miss: float) ->
         yield frame.loc[np.array(linked, bool), ["digest", "pivot"]]
 
 
-def _linked_block(frame: pd.DataFrame, percent: int, miss: float) -> pd.DataFrame:
-    """Links between the asking rows of a block and its other rows of other components."""
-    asking, asked = frame[frame["asks"]], frame[~frame["asks"]]
+def _linked_blocks(frames: Iterable[pd.DataFrame], percent: int, miss: float) -> Iterator[pd.DataFrame]:
+    """Links between the asking and the other rows of each block; the rows of a block follow each other."""
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        keys = frame[["bucket", "i", "j"]].to_numpy()
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        rest = frame.iloc[starts[-1] :]
+        yield _compared(frame, starts, percent, miss)
+    if rest is not None:
+        yield _compared(rest, np.array([0, len(rest)]), percent, miss)
+
+
+def _compared(frame: pd.DataFrame, starts: np.ndarray, percent: int, miss: float) -> pd.DataFrame:
+    """The links inside each block that begins at one of ``starts``, but for the last."""
+    signatures = _signatures(frame["signature"])
+    digests, shingle_bytes = frame["digest"].to_numpy(), frame["shingles"].to_numpy()
+    asks, outside, bands = (frame[c].to_numpy() for c in ("asks", "outside", "band"))
     found: list[tuple[bytes, bytes]] = []
-    if len(asking) and len(asked):
-        theirs = _signatures(asked["signature"])
-        everything = np.frombuffer(b"".join(asked["shingles"]), np.uint64)
-        sizes = asked["shingles"].map(len).to_numpy() // 8
-        begins = np.cumsum(sizes) - sizes
-        components = asked["component"].to_numpy()
-        digests = asked["digest"].to_numpy()
-        for row in asking.itertuples():
-            own, mine = np.frombuffer(row.shingles, np.uint64), np.frombuffer(row.signature, np.uint32)
+    for begin, end in zip(starts[:-1], starts[1:], strict=True):
+        others = begin + np.flatnonzero(~asks[begin:end])
+        for k in begin + np.flatnonzero(asks[begin:end]):
+            # Two outsiders ask about each other; one of them is enough.
+            theirs = others[~outside[others] | (digests[others] > digests[k])]
             # A pair that shares several buckets is verified in the first of them alone.
-            agree = (theirs == mine).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
-            alive = (agree.argmax(axis=1) == row.band) & (components != row.component)
-            alive[alive] = _survives(theirs[alive], mine, percent, miss)
-            if alive.any():
+            agree = (signatures[theirs] == signatures[k]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+            theirs = theirs[agree.argmax(axis=1) == bands[k]]
+            theirs = theirs[_survives(signatures[theirs], signatures[k], percent, miss)]
+            if len(theirs):
+                own = np.frombuffer(shingle_bytes[k], np.uint64)
+                sets = [np.frombuffer(shingle_bytes[o], np.uint64) for o in theirs]
+                sizes = np.array([len(s) for s in sets])
+                everything = np.concatenate(sets)
                 held = own[np.minimum(np.searchsorted(own, everything), len(own) - 1)] == everything
-                both = np.add.reduceat(held, begins, dtype=np.int64)
-                alive &= 100 * both >= percent * (len(own) + sizes - both)
-                found += [(row.digest, digests[k]) for k in np.flatnonzero(alive)]
+                both = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)
+                linked = 100 * both >= percent * (len(own) + sizes - both)
+                found += [(digests[k], digests[o]) for o in theirs[linked]]
     return pd.DataFrame(found, columns=["digest", "pivot"])
