@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def parse_number(c: Column) -> Column:
+    """Text of a decimal number → double; anything else, NaN and Infinity too, → NULL."""
+    return F.when(c.rlike(_NUMBER), F.trim(c)).try_cast("double")
+
+
 def decode_flag(c: Column, true: str = "t", false: str = "f") -> Column:
     """``true`` → True, ``false`` → False, anything else (NULL too) → NULL.
 

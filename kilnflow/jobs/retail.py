@@ -306,24 +306,26 @@ def monthly_category_units(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def retail_demand_forecast(spark: SparkSession, source_dir: str, history_months: int = 12) -> DataFrame:
-    """Next-month units per category from a least-squares trend over recent months.
+def retail_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-month units per category from a least-squares trend over the whole order history.
 
-    The series of each category runs over the last ``history_months`` months
-    that end at the shop's latest order month, with months without sales
-    counted as 0.  The fit uses the closed-form sums (n, Σx, Σy, Σxy, Σx²),
+    The series of each category runs from the shop's first order month to its
+    latest, with months without sales counted as 0.  Products without category
+    form a category of their own (NULL).  The fit uses the closed-form sums (n, Σx, Σy, Σxy, Σx²),
     all plain aggregates, and the forecast is clipped at 0.
     """
     units = monthly_category_units(spark, source_dir)
-    last = units.agg(F.max("m").alias("last")).first()["last"]
+    first, last = units.agg(F.min("m"), F.max("m")).first()
     if last is None:
         return spark.createDataFrame([], "category string, forecast_month string, forecast_units double, "
                                          "trend_per_month double, history_months int, last_month_units bigint")
-    first = last - history_months + 1
+    history_months = last - first + 1
     grid = units.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("m")
     )
-    series = grid.join(units, ["category", "m"], "left").select(
+    sold = units.select(F.col("category").alias("sold_in"), F.col("m").alias("sold_m"), "units")
+    same = F.col("category").eqNullSafe(F.col("sold_in")) & (F.col("m") == F.col("sold_m"))
+    series = grid.join(sold, same, "left").select(
         "category", (F.col("m") - first).alias("x"), F.coalesce("units", F.lit(0)).cast("double").alias("y")
     )
     fit = series.groupBy("category").agg(

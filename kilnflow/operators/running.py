@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilnflow.session import work_root
+
 
 def running_sum(
     df: DataFrame,
@@ -21,16 +23,19 @@ def running_sum(
     With ``group_cols`` the sum restarts per group; ``base`` may be a column
     of ``df`` that holds each group's starting value.
 
-    The rows are range-partitioned on the sort order and each range is
-    summed on its own.  The table of range totals has one row per range and
-    group, a size fixed by the partition count and the (few) groups, so it is
-    broadcast to add the offsets.  No task ever holds the whole sequence.
+    The rows are range-partitioned on the sort order, checkpointed with the
+    number of their range, and each range is summed on its own.  The ranges
+    come from a sample, so a second partitioning could differ; both the sums
+    and the offsets therefore read the stored numbers.  The range totals have
+    one row per range and group, which Spark broadcasts if they measure small.
+    No task ever holds the whole sequence.
     """
+    work_root(df.sparkSession)
     gcols = list(group_cols)
     pid = "__rs_pid"
     ranged = df.repartitionByRange(*[F.col(c) for c in gcols + list(order_cols)]).withColumn(
         pid, F.spark_partition_id()
-    )
+    ).checkpoint()
     within = Window.partitionBy(pid, *gcols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -43,7 +48,7 @@ def running_sum(
     cond = [F.col(f"__l.{pid}") == F.col(f"__o.{pid}")] + [
         F.col(f"__l.{c}").eqNullSafe(F.col(f"__o.{c}")) for c in gcols
     ]
-    out = local.alias("__l").join(F.broadcast(offsets.alias("__o")), cond, "left").select(
+    out = local.alias("__l").join(offsets.alias("__o"), cond, "left").select(
         "__l.*", F.col("__o.__rs_off")
     )
     start = base if isinstance(base, Column) else F.lit(base)

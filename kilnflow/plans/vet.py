@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilnflow.functions.casts import parse_number, parse_signed_int
 from kilnflow.functions.dates import SENTINEL_DATE, compact_date
 from kilnflow.functions.hashing import surrogate_key
 from kilnflow.operators.dedupe import extract_dimension
@@ -58,8 +59,13 @@ def _text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def _num(v: Column, path: str, typ: str = "double") -> Column:
-    return F.try_variant_get(v, path, typ)
+def _num(v: Column, path: str) -> Column:
+    # Read as text, so that only numbers and quoted numbers count.
+    return parse_number(_text(v, path))
+
+
+def _int(v: Column, path: str) -> Column:
+    return parse_signed_int(_text(v, path))
 
 
 def _or(c: Column, default) -> Column:
@@ -92,8 +98,8 @@ def events(stg: DataFrame) -> DataFrame:
         **{f"receiver_{f}": _or(_text(v, f"$.receiver.{f}"), NA) for f in RECEIVER_FIELDS},
         "onset_date": compact_date(_text(v, "$.onset_date")),
         "original_receive_date": compact_date(_text(v, "$.original_receive_date")),
-        "number_of_animals_affected": _or(_num(v, "$.number_of_animals_affected", "int"), -1),
-        "number_of_animals_treated": _or(_num(v, "$.number_of_animals_treated", "int"), -1),
+        "number_of_animals_affected": _or(_int(v, "$.number_of_animals_affected"), -1),
+        "number_of_animals_treated": _or(_int(v, "$.number_of_animals_treated"), -1),
         "primary_reporter": _or(_text(v, "$.primary_reporter"), NA),
         "secondary_reporter": _or(_text(v, "$.secondary_reporter"), NA),
         "serious_ae": _or(_text(v, "$.serious_ae"), NA),
@@ -138,7 +144,7 @@ def drugs(stg: DataFrame) -> DataFrame:
 
     def candidate(d: Column, i: Column) -> Column:
         dose = F.round(
-            F.try_divide(d["dose"]["numerator"].try_cast("double"), d["dose"]["denominator"].try_cast("double")), 2
+            F.try_divide(parse_number(d["dose"]["numerator"]), parse_number(d["dose"]["denominator"])), 2
         )
         dose_unit = F.concat(d["dose"]["numerator_unit"], F.lit("/"), d["dose"]["denominator_unit"])
         raw = {
@@ -172,11 +178,12 @@ def drugs(stg: DataFrame) -> DataFrame:
             ),
         )
     )
-    sorted_c = F.array_sort(cands)
-    firsts = F.filter(
-        sorted_c,
-        lambda x, i: (i == 0) | (F.get(sorted_c, i - 1).getField("g") != x.getField("g")),
-    )
+
+    def first_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda x, i: (i == 0) | (F.get(ordered, i - 1).getField("g") != x.getField("g")))
+
+    # As an element of an array, the sorted candidates are computed once and not for every comparison.
+    firsts = F.transform(F.array(F.array_sort(cands)), first_of_each)[0]
     rows = stg.select(
         _text(v, "$.unique_aer_id_number").alias("unique_aer_id_number"),
         F.explode(firsts).alias("c"),
@@ -209,7 +216,7 @@ def reactions(stg: DataFrame) -> DataFrame:
     out = rows.select(
         "unique_aer_id_number",
         _or(_text(r, "$.accuracy"), NA).alias("accuracy"),
-        _or(_num(r, "$.number_of_animals_affected", "int"), -1).alias("number_of_animals_affected"),
+        _or(_int(r, "$.number_of_animals_affected"), -1).alias("number_of_animals_affected"),
         _or(_text(r, "$.veddra_term_code"), NA).alias("veddra_term_code"),
         _or(_text(r, "$.veddra_term_name"), NA).alias("veddra_term_name"),
         _or(_text(r, "$.veddra_version"), NA).alias("veddra_version"),
@@ -220,12 +227,8 @@ def reactions(stg: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(stg: DataFrame, limit: int | None = None) -> DataFrame:
-    """One row per outcome entry of each report, with the outcome key.
-
-    ``limit`` optionally keeps only the first rows in a fixed order; by
-    default every outcome is kept.
-    """
+def outcomes(stg: DataFrame) -> DataFrame:
+    """One row per outcome entry of each report, with the outcome key."""
     v = F.col("raw_payload")
     rows = stg.select(
         _text(v, "$.unique_aer_id_number").alias("unique_aer_id_number"),
@@ -235,12 +238,9 @@ def outcomes(stg: DataFrame, limit: int | None = None) -> DataFrame:
     out = rows.select(
         "unique_aer_id_number",
         _or(_text(o, "$.medical_status"), NA).alias("medical_status"),
-        _or(_num(o, "$.number_of_animals_affected", "int"), -1).alias("number_of_animals_affected"),
+        _or(_int(o, "$.number_of_animals_affected"), -1).alias("number_of_animals_affected"),
     ).withColumn("outcome_id", surrogate_key(F.col("medical_status")))
-    out = out.select("unique_aer_id_number", "outcome_id", "medical_status", "number_of_animals_affected")
-    if limit is not None:
-        out = out.orderBy(*out.columns).limit(limit)
-    return out
+    return out.select("unique_aer_id_number", "outcome_id", "medical_status", "number_of_animals_affected")
 
 
 def dim_case(ev: DataFrame) -> DataFrame:

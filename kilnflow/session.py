@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,15 +18,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder that jobs write their tables and checkpoints to.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the checkpoint folder
-    already set on the context), which every executor can reach.  Only when
-    neither is set, as in a local test session, a fresh local folder is made
-    and registered as the checkpoint folder.
+    already set on the context), which every executor can reach.  When neither
+    is set, a local session gets a fresh local folder; on a cluster that would
+    be invisible to other machines, so it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -38,14 +41,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than task slots before CPU-heavy parsing.
+    """Spread a scan before CPU-heavy parsing, if the session asks for it.
 
     A few large Parquet files of raw text can scan as one or two partitions,
-    leaving every parse to a handful of tasks.  Large inputs already scan
-    as many partitions and are returned unchanged, so no shuffle is added
-    where the scan is parallel on its own.
+    leaving every parse to a handful of tasks.  Setting
+    ``spark.kilnflow.parse.partitions`` deals their rows to that many tasks.
+    Unset, rows are parsed where the scan puts them and nothing is shuffled.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get("spark.kilnflow.parse.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -77,7 +77,7 @@ def parse_page_bodies(bodies: pd.Series) -> pd.DataFrame:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "fetched_at", "http_status", parse_page_bodies("body").alias("__p"))
+    return pages.select("page_id", "fetched_at", "http_status", parse_page_bodies.asNondeterministic()("body").alias("__p"))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

@@ -90,3 +90,26 @@ def test_fill_defaults(spark):
 
     df = spark.createDataFrame([(None, None), ("x", 3)], "a string, b int")
     assert [tuple(r) for r in fill_defaults(df, {"a": "n/a", "b": -1}).collect()] == [("n/a", -1), ("x", 3)]
+
+
+def test_report_numbers_accept_only_numbers(spark):
+    """Made-up reports: what is not a number in a number field becomes -1."""
+    import json
+
+    from kilnflow.plans import vet
+
+    expected = [(True, -1.0, -1), ("NaN", -1.0, -1), ("Infinity", -1.0, -1), ("10d", -1.0, -1), (2.7, 2.7, -1),
+                ("2.7", 2.7, -1), ("10", 10.0, 10), (10, 10.0, 10), (None, -1.0, -1)]
+    for value, as_double, as_int in expected:
+        report = {
+            "unique_aer_id_number": "r", "animal": {"age": {"min": value}}, "number_of_animals_affected": value,
+            "drug": [{"dose": {"numerator": value, "denominator": 1}, "active_ingredients": [{"name": "a"}]}],
+            "reaction": [{"number_of_animals_affected": value}], "outcome": [{"number_of_animals_affected": value}],
+        }
+        raw = spark.createDataFrame([("h", None, json.dumps(report))], "_hash_id string, _created_at timestamp, raw_payload string")
+        stg = vet.stg_payload(raw)
+        event = vet.events(stg).first()
+        assert (event.age, event.number_of_animals_affected) == (as_double, as_int), value
+        assert vet.drugs(stg).first().dose == as_double, value
+        assert vet.reactions(stg).first().number_of_animals_affected == as_int, value
+        assert vet.outcomes(stg).first().number_of_animals_affected == as_int, value

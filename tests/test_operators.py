@@ -22,6 +22,22 @@ def test_running_sum_matches_python(spark):
                 assert got[(g, i)] == acc
 
 
+def test_running_sum_over_many_ranges(spark):
+    n = 2_000_000
+    df = spark.range(n, numPartitions=16).select(
+        F.pmod(F.col("id") * 7919, F.lit(n)).alias("i"), F.lit(1).alias("v"), F.repeat(F.lit("x"), 60).alias("note")
+    )
+    assert running_sum(df, ["i"], "v", "t").where(~F.col("t").eqNullSafe(F.col("i") + 1)).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(1000).select(
+        F.col("id").alias("node"), F.explode(F.array(F.col("id"), F.col("id") + 1)).alias("grp")
+    )
+    labels = connected_components(chain, "node", "grp").select("component", "component_size").distinct().collect()
+    assert [tuple(r) for r in labels] == [(0, 1000)]
+
+
 def test_exact_median_matches_statistics(spark):
     rng = random.Random(5)
     rows = [(g, float(rng.randint(0, 20))) for g in ("x", "y", None) for _ in range(rng.randint(1, 30))]

@@ -128,13 +128,15 @@ def test_demand_forecast_matches_polyfit(spark):
     src = data_dir(SRC)
     units = pdf(retail.monthly_category_units(spark, src))
     last = units.m.max()
-    months = np.arange(last - 11, last + 1)
-    got = {r.category: r.forecast_units for r in retail.retail_demand_forecast(spark, src).collect()}
-    for cat, g in units.groupby("category", dropna=False):
+    months = np.arange(units.m.min(), last + 1)
+    got = {r.category: (r.forecast_units, r.last_month_units) for r in retail.retail_demand_forecast(spark, src).collect()}
+    for cat in units.category.unique():
         key = None if isinstance(cat, float) and math.isnan(cat) else cat
+        g = units[units.category.isna() if key is None else units.category == cat]
         y = np.array([g[g.m == mm].units.sum() for mm in months], dtype=float)
-        slope, intercept = np.polyfit(np.arange(12), y, 1)
-        assert got[key] == pytest.approx(max(0.0, intercept + slope * 12), rel=1e-6, abs=1e-6)
+        slope, intercept = np.polyfit(np.arange(len(y)), y, 1)
+        assert got[key][0] == pytest.approx(max(0.0, intercept + slope * len(y)), rel=1e-6, abs=1e-6)
+        assert got[key][1] == y[-1]
 
 
 def test_sentiment_model_beats_majority_on_held_out_reviews(spark):
