@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -19,6 +20,8 @@ from kilnflow.session import new_work_dir
 END = b""
 #: Texts are cut into chunks of so many tokens, which all advance together.
 CHUNK = 256
+#: Encoded text that is worked on at once, a million tokens; more per step means fewer steps.
+SLICE_BYTES = 4_000_000
 #: Frequent words whose company tells the states apart before the first iteration.
 SEED_WORDS = 256
 
@@ -194,13 +197,12 @@ def hidden_markov_scores(
         for frame in in_slices(frames, "text", 4_000_000):
             symbols, rare = [], []
             for text in frame["text"]:
-                line = [own.get(w, w) for w in lower_words(text)]
-                line.append(own.get(END, END))
-                unusual = [w for w in line if w.__class__ is bytes]
-                symbols.append(
-                    np.array([first + ending(w, endings) if w.__class__ is bytes else w for w in line] if unusual else line, np.int32).tobytes()
-                )
-                rare.append(unusual)
+                line = [*lower_words(text), END]
+                numbers = np.fromiter(map(own.get, line, repeat(-1)), np.int32, len(line))
+                at = np.flatnonzero(numbers < 0)
+                rare.append([line[k] for k in at])
+                numbers[at] = [first + ending(w, endings) for w in rare[-1]]
+                symbols.append(numbers.tobytes())
             out = frame[["row", "id", "learn"]].copy()
             out["symbols"], out["rare"] = symbols, rare
             yield out
@@ -215,7 +217,7 @@ def hidden_markov_scores(
     model = _fit(lines.where("learn").select("symbols"), counts, states, iterations)
 
     def scored(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in in_slices(frames, "symbols", 1_000_000):
+        for frame in in_slices(frames, "symbols", SLICE_BYTES):
             t = Texts.of([np.frombuffer(s, np.int32) for s in frame["symbols"]])
             _, likely = forward(model, t, _across_chunks(model, t) if len(t.steps) > 1 else None)
             known = t.symbols < len(own)
@@ -257,7 +259,7 @@ def _fit(lines: DataFrame, counts: np.ndarray, states: int, iterations: int) ->
 
         def expected(frames: Iterable[pd.DataFrame], model: Markov = model) -> Iterator[pd.DataFrame]:
             total = np.zeros((len(model.emit) + states + 1, states))
-            for frame in in_slices(frames, "symbols", 1_000_000):
+            for frame in in_slices(frames, "symbols", SLICE_BYTES):
                 start, moves, emitted = expected_counts(model, Texts.of([np.frombuffer(s, np.int32) for s in frame["symbols"]]))
                 total += np.concatenate([emitted, moves, start[None]])
             used = np.flatnonzero(total.any(axis=1))
@@ -280,7 +282,7 @@ def _seeded(lines: DataFrame, usual: np.ndarray, states: int) -> Markov:
 
     def together(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((seeds, seeds))
-        for frame in in_slices(frames, "symbols", 4_000_000):
+        for frame in in_slices(frames, "symbols", SLICE_BYTES):
             holds = np.zeros((len(frame), seeds), np.float32)
             for k, s in enumerate(frame["symbols"]):
                 symbols = np.frombuffer(s, np.int32)
