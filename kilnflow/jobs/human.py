@@ -28,13 +28,15 @@ from kilnflow.operators.topk import top_n
 from kilnflow.plans import human as m
 from kilnflow.quality.checks import check_freshness
 from kilnflow.session import new_work_dir, read_table, work_root
-from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id
+from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id, stored_columns_of
 from kilnflow.sources.archives import (
     LOADED_TABLES,
-    all_header_columns,
     TABLE_COLUMNS,
+    all_header_columns,
+    archive_headers,
     archive_lines,
     archive_members,
+    columns_from_headers,
     header_columns,
     parse_table,
 )
@@ -67,13 +69,17 @@ def raw_rows(
     reproducible.  Extra header columns follow the expected ones.  ``lines``
     may pass member lines already read from ``archives``.
     """
-    lines = archive_lines(archives) if lines is None else lines
-    cols = columns if columns is not None else header_columns(lines, table)
-    rows = parse_table(lines, table, cols)
+    headers = archive_headers(archives) if lines is None else lines
+    cols = columns if columns is not None else header_columns(headers, table)
+    rows = parse_table(archive_lines(archives, (table,)) if lines is None else lines, table, cols)
     kept = earliest_batch_rows(rows, "_hash_id", BATCH_ORDER)
     return _stamp(kept, cols, None)
 
 
+#: What the loader adds to the columns of a raw table.
+STAMPS = ("_hash_id", "_created_at")
+
+
 def _raw_schema(cols: list[str]) -> T.StructType:
     return T.StructType(
         [T.StructField(c, T.StringType()) for c in cols]
@@ -101,8 +107,9 @@ def load_archives(
     ``_created_at`` (default: now), records the archives as processed and
     returns the audit: archive_name, table_name, offered, inserted, skipped,
     total.  Replaying archives appends nothing.  ``load_id`` names the
-    load's partitions and must be new.  A batch whose member headers bring
-    columns the stored table lacks is refused before anything is written.
+    load's partitions and must be new.  Columns that a member header brings
+    and the stored table lacks are added to the table; a column that a member
+    lacks is NULL in its rows.
     """
     load_id = load_id or new_load_id()
 
@@ -139,11 +146,13 @@ AUDIT_SCHEMA = T.StructType(
 
 def _load_tables(spark, lines, root, load_time, load_id, before_this_load, audit_table) -> None:
     audits = []
+    found = all_header_columns(lines)
     for table in LOADED_TABLES:
         name = raw_table_name(table)
-        cols = header_columns(lines, table)
+        stored_columns = [c for c in stored_columns_of(spark, f"{root}/{name}") if c not in STAMPS]
+        cols = columns_from_headers(table, found[table] + stored_columns)
         target = LoadTable(spark, f"{root}/{name}", _raw_schema(cols), partition_cols=("archive_name",))
-        target.create_if_absent()
+        target.create_or_grow()
         stored = before_this_load(target)
         before = stored.count()
         rows = parse_table(lines, table, cols)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LOAD_COL = "load_id"
+SCHEMA_FOLDER = "_schema.json"
 
 
 def new_load_id() -> str:
@@ -45,8 +46,27 @@ def assert_same_schema(incoming: T.StructType, stored: T.StructType, what: str)
         raise ValueError(f"schema of {what} changed: incoming-only {added}, stored-only {removed}")
 
 
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema of the table at ``path``, or None without a table.
+
+    Each change of a schema adds a file to its folder.  Columns are only
+    ever added, so the widest schema is the newest.
+    """
+    marker = f"{path.rstrip('/')}/{SCHEMA_FOLDER}"
+    if not path_exists(spark, marker):
+        return None
+    texts = spark.read.text(marker, wholetext=True).collect()
+    return max((T.StructType.fromJson(json.loads(t[0])) for t in texts), key=len)
+
+
+def stored_columns_of(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the table at ``path``; none without a table."""
+    schema = _stored_schema(spark, path)
+    return schema.names if schema else []
+
+
 class LoadTable:
-    """An append-only table at ``path`` with a fixed schema.
+    """An append-only table at ``path`` with a given schema.
 
     ``partition_cols`` are extra string columns written as folders inside a
     load's partition (e.g. the source file a row came from); they are kept
@@ -64,22 +84,32 @@ class LoadTable:
     def _parts_schema(self) -> list[T.StructField]:
         return [T.StructField(c, T.StringType()) for c in self.partition_cols]
 
-    @property
-    def _marker(self) -> str:
-        return f"{self.path}/_schema.json"
+    def _store_schema(self, mode: str) -> None:
+        text = self.spark.createDataFrame([(self.schema.json(),)], "v string").coalesce(1)
+        text.write.mode(mode).text(f"{self.path}/{SCHEMA_FOLDER}")
 
     def create_if_absent(self) -> bool:
         """Create the empty table; return True when it was created now."""
-        if path_exists(self.spark, self._marker):
-            text = self.spark.read.text(self._marker, wholetext=True).first()[0]
-            stored = T.StructType.fromJson(json.loads(text))
+        stored = _stored_schema(self.spark, self.path)
+        if stored is not None:
             assert_same_schema(self.schema, stored, self.path)
             return False
-        self.spark.createDataFrame([(self.schema.json(),)], "v string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(self._marker)
+        self._store_schema("errorifexists")
         return True
 
+    def create_or_grow(self) -> None:
+        """Create the empty table, or add the columns that it lacks; they are NULL in earlier rows."""
+        stored = _stored_schema(self.spark, self.path)
+        if stored is None:
+            self._store_schema("errorifexists")
+            return
+        kept = T.StructType([f for f in self.schema.fields if f.name in stored.names])
+        assert_same_schema(kept, T.StructType([stored[n] for n in kept.names]), self.path)
+        if len(kept) < len(stored):
+            raise ValueError(f"schema of {self.path} lacks stored columns {sorted(set(stored.names) - set(kept.names))}")
+        if len(self.schema) > len(stored):
+            self._store_schema("append")
+
     def read(self) -> DataFrame:
         """All stored rows, without the partition columns."""
         return self.read_with_load().drop(LOAD_COL, *self.partition_cols)

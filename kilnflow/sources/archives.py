@@ -13,6 +13,7 @@ import posixpath
 import sys
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -154,7 +155,25 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return _restore_time(_spread(archives).mapInPandas(_members, MEMBER_SCHEMA))
 
 
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for content in pdf["content"]:
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                for info in zf.infolist():
+                    table = None if info.is_dir() else member_route(info.filename)[0]
+                    if table is not None:
+                        with zf.open(info) as raw:
+                            rows.append((table, raw.readline().decode("utf-8", "replace").rstrip("\r\n")))
+        yield pd.DataFrame(rows, columns=["table_name", "header"])
+
+
+def archive_headers(archives: DataFrame) -> DataFrame:
+    """(table_name, header) of every loaded member; only the first line of each is unzipped."""
+    return archives.select("content").mapInPandas(_headers, "table_name string, header string")
+
+
+def _lines(batches: Iterator[pd.DataFrame], tables: tuple[str, ...]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in LINE_SCHEMA.fields]
     for pdf in batches:
         for name, received, content in zip(pdf["archive_name"], pdf["received_us"], pdf["content"]):
@@ -163,7 +182,7 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if info.is_dir():
                         continue
                     table, _ = member_route(info.filename)
-                    if table is None:
+                    if table not in tables:
                         continue
                     rows: list[tuple] = []
                     header = None
@@ -186,26 +205,22 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield pd.DataFrame(rows, columns=cols)
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """One row per data line of every loaded member, with its header line.
+def archive_lines(archives: DataFrame, tables: tuple[str, ...] = LOADED_TABLES) -> DataFrame:
+    """One row per data line of every member of the given tables, with its header line.
 
+    Members of other tables are not unzipped.
     Lines end with LF or CRLF; the first line of a member is its header.
     Each member also yields one marker row with a NULL line, so a member
     without data rows is still seen.
     The archive bytes are read once, on the executor that holds the row.
     """
-    return _restore_time(_spread(archives).mapInPandas(_lines, LINE_SCHEMA))
+    return _restore_time(_spread(archives).mapInPandas(partial(_lines, tables=tables), LINE_SCHEMA))
 
 
 def columns_from_headers(table: str, headers: list[str]) -> list[str]:
-    """The table's expected columns followed by any extra names in ``headers``, in a stable order."""
-    expected = list(TABLE_COLUMNS[table])
-    extra: list[str] = []
-    for h in sorted(headers):
-        for c in h.split("$"):
-            if c and c not in expected and c not in extra:
-                extra.append(c)
-    return expected + extra
+    """The table's expected columns, then any other names in ``headers`` in alphabetical order."""
+    named = {c for h in headers for c in h.split("$") if c}
+    return TABLE_COLUMNS[table] + sorted(named.difference(TABLE_COLUMNS[table]))
 
 
 def all_header_columns(lines: DataFrame) -> dict[str, list[str]]:

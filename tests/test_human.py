@@ -4,10 +4,13 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from kilnflow.jobs import human as jobs
 from kilnflow.plans import human as m
 from kilnflow.session import new_work_dir
-from kilnflow.sources.archives import member_route
+from kilnflow.sinks.tables import LoadTable, stored_columns_of
+from kilnflow.sources.archives import archive_headers, archive_lines, member_route
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -144,3 +147,32 @@ def test_member_without_rows_is_audited(spark):
     audit = jobs.load_archives(spark, arch, new_work_dir(spark, "test_empty_member")).collect()
     got = sorted((r.archive_name, r.offered, r.inserted, r.total) for r in audit if r.table_name == "SRC_OUTC")
     assert got == [("a.zip", 1, 1, 1), ("b.zip", 0, 0, 1)]
+
+
+def test_archives_may_add_and_lack_columns(spark):
+    # Made-up archives whose headers differ.
+    arch = archives_df(spark, [
+        ("a.zip", {"ASCII/OUTC1.txt": "primaryid$caseid$outc_cod\n1$1$DE\n"}),
+        ("b.zip", {"ASCII/OUTC2.txt": "primaryid$caseid$outc_cod$zone$area\n2$2$HO$z$a\n"}),
+        ("c.zip", {"ASCII/OUTC3.txt": "primaryid$outc_cod\n3$LT\n"}),
+    ])
+    expect = [("1", "1", "DE", None, None), ("2", "2", "HO", "a", "z"), ("3", None, "LT", None, None)]
+
+    def stored(root):
+        table = LoadTable(spark, root, jobs._raw_schema(stored_columns_of(spark, root)[:-2]))
+        rows = table.read().select("primaryid", "caseid", "outc_cod", "area", "zone")
+        return sorted(tuple(r) for r in rows.collect())
+
+    together = new_work_dir(spark, "test_headers")
+    jobs.load_archives(spark, arch, together)
+    assert stored(f"{together}/SRC_OUTC") == expect
+    apart = new_work_dir(spark, "test_headers")
+    for name in ("a.zip", "b.zip", "c.zip"):
+        jobs.load_archives(spark, arch.where(F.col("archive_name") == name), apart)
+    assert stored(f"{apart}/SRC_OUTC") == expect
+
+
+def test_only_the_wanted_members_are_read(spark):
+    arch = archives_df(spark, [("a.zip", {"ASCII/OUTC1.txt": "primaryid$outc_cod\n1$DE\n", "ASCII/REAC1.txt": "primaryid$pt\n1$Rash\n"})])
+    assert {r.table_name for r in archive_lines(arch, ("REAC",)).collect()} == {"REAC"}
+    assert sorted(tuple(r) for r in archive_headers(arch).collect()) == [("OUTC", "primaryid$outc_cod"), ("REAC", "primaryid$pt")]
