@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilnflow.functions.dates import SENTINEL_DATE, quarter_label
+from kilnflow.functions.dates import SENTINEL_DATE, compact_date, quarter_label
+from kilnflow.functions.hashing import sha256_hex
 from kilnflow.operators.components import connected_components
 from kilnflow.operators.dedupe import earliest_batch_rows
 from kilnflow.operators.running import running_sum
@@ -38,6 +39,7 @@ from kilnflow.sources.archives import (
     archive_members,
     columns_from_headers,
     header_columns,
+    parse_fields,
     parse_table,
 )
 
@@ -212,11 +214,11 @@ class _Inputs:
     every table is parsed from that copy.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, tables: tuple[str, ...] = LOADED_TABLES):
         work_root(spark)
         self.archives = _archives(spark, source_dir)
-        self.lines = archive_lines(self.archives).checkpoint()
-        self.columns = all_header_columns(self.lines)
+        self.lines = archive_lines(self.archives, tables).checkpoint()
+        self.columns = all_header_columns(self.lines, tables)
         self._current: DataFrame | None = None
 
     def src(self, table: str) -> DataFrame:
@@ -290,6 +292,83 @@ def human_latest_case_version(spark: SparkSession, source_dir: str) -> DataFrame
     return m.latest_case_version(human_demographics(spark, source_dir))
 
 
+def human_lost_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Skipped archive rows that differ from every row stored under their key hash.
+
+    The load keeps what the first archive with a key hash brings, so a later
+    correction of another field is lost.  A row's content is lost when its
+    first archive comes after the first archive of its hash; a column that a
+    member lacks equals an empty field.  Returns archive_name, table_name,
+    primaryid, _hash_id and the row's text, once for every skipped row.
+    """
+    inputs = _Inputs(spark, source_dir)
+    lines = inputs.lines.withColumn("__line", F.col("line"))
+    parts = [
+        parse_table(lines, table, inputs.columns[table], keep=("__line",)).select(
+            "archive_name",
+            F.lit(raw_table_name(table)).alias("table_name"),
+            "primaryid",
+            "_hash_id",
+            F.col("__line").alias("line"),
+            sha256_hex(F.to_json(F.struct(*inputs.columns[table]))).alias("content"),
+            F.struct(*BATCH_ORDER).alias("batch"),
+        )
+        for table in LOADED_TABLES
+    ]
+    # Checkpointed, so the lines are split once and the joins see plain columns.
+    rows = reduce(DataFrame.unionByName, parts).checkpoint()
+    contents = rows.groupBy("table_name", "_hash_id", "content").agg(F.min("batch").alias("brought"))
+    stored = contents.groupBy("table_name", "_hash_id").agg(F.min("brought").alias("stored"))
+    lost = contents.join(stored, ["table_name", "_hash_id"]).where(F.col("brought") > F.col("stored"))
+    return rows.join(lost, ["table_name", "_hash_id", "content"], "left_semi").select(
+        "archive_name", "table_name", "primaryid", "_hash_id", "line"
+    )
+
+
+def human_case_line_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current case with the ingredients, indications, reactions, outcomes and first therapy date of its report.
+
+    Lists hold distinct trimmed values in binary order and are empty when the
+    report has none.  Therapy dates that are partial or impossible are ignored.
+    """
+    inputs = _Inputs(spark, source_dir, (*LOADED_TABLES, "THER", "INDI"))
+
+    def values(rows: DataFrame, kind: str, value: Column) -> DataFrame:
+        value = F.trim(value)
+        return rows.select(F.col("primaryid").try_cast("bigint"), F.lit(kind).alias("kind"), value.alias("value")).where(
+            value != ""
+        )
+
+    ingredients = m.drugs(inputs.src("DRUG")).select("primaryid", F.upper("prod_ai").alias("prod_ai"))
+    indications = parse_fields(inputs.lines, "INDI", inputs.columns["INDI"])
+    therapies = parse_fields(inputs.lines, "THER", inputs.columns["THER"])
+    start = compact_date(F.col("start_dt"), sentinel=None)
+    found = reduce(
+        DataFrame.unionByName,
+        [
+            values(ingredients, "ingredient", F.col("prod_ai")).where(F.col("value") != "N/A"),
+            values(indications, "indication", F.col("indi_pt")),
+            values(m.reactions(inputs.src("REAC")), "reaction", F.col("pt")),
+            values(m.outcomes(inputs.src("OUTC")), "outcome", F.col("outc_cod")),
+            values(therapies, "therapy", start.cast("string")),
+        ],
+    )
+
+    def having(kind: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col("value"))
+
+    lists = {"ingredients": "ingredient", "indications": "indication", "reactions": "reaction", "outcomes": "outcome"}
+    # Repeats go first, so a report delivered many times is small when it meets its group.
+    reports = found.distinct().groupBy("primaryid").agg(
+        *[F.sort_array(F.collect_set(having(kind))).alias(name) for name, kind in lists.items()],
+        F.min(having("therapy")).cast("date").alias("first_therapy"),
+    )
+    none = F.array().cast("array<string>")
+    return m.latest_case_version(inputs.demographics()).join(reports, "primaryid", "left").select(
+        "caseid", "primaryid", "fda_dt", *[F.coalesce(name, none).alias(name) for name in lists], "first_therapy"
+    )
+
+
 
 def human_drug_reaction_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """PRR and ROR of every ingredient and reaction term seen together in at least 3 current reports."""

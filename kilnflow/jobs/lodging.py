@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kilnflow.functions.casts import decode_flag
 from kilnflow.functions.dates import utc_month
 from kilnflow.operators.median import exact_median
 from kilnflow.operators.topk import top_n
@@ -97,6 +98,44 @@ FROM l LEFT JOIN h
 """
 
 
+def lodging_host_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each host with the period in which it was valid.
+
+    A version is a distinct update time of a host; of differing rows with one
+    time, the greatest name, then the greatest flag text counts.  A missing
+    time comes before all others.
+    """
+    versions = (
+        _hosts(spark, source_dir)
+        .groupBy("id", "updated_at")
+        .agg(F.max(F.struct("name", "is_superhost")).alias("host"))
+    )
+    later = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first())
+    return versions.select(
+        F.col("id").alias("host_id"),
+        F.col("host.name").alias("host_name"),
+        decode_flag(F.col("host.is_superhost")).alias("is_superhost"),
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(later).alias("valid_to"),
+        F.lead(F.lit(False), 1, True).over(later).alias("is_current"),
+    )
+
+
+HOST_HISTORY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, updated_at
+                               ORDER BY name DESC NULLS LAST, is_superhost DESC NULLS LAST) AS place
+  FROM lodging_hosts
+)
+SELECT id AS host_id, name AS host_name,
+       CASE WHEN is_superhost = 't' THEN TRUE WHEN is_superhost = 'f' THEN FALSE END AS is_superhost,
+       updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at NULLS FIRST) AS valid_to,
+       row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) = 1 AS is_current
+FROM ranked WHERE place = 1
+"""
+
+
 # --- incremental review fact -----------------------------------------------
 
 def _has_text(c="comments"):

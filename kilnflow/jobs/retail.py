@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kilnflow.operators.topk import top_n_per_group
 from kilnflow.plans import retail as m
-from kilnflow.session import read_table
+from kilnflow.session import read_table, work_root
 from kilnflow.sinks.tables import materialize_view
 
 RAW_TABLES = ["shop_orders", "shop_products", "shop_users", "shop_reviews"]
@@ -346,3 +346,55 @@ def retail_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(history_months).alias("history_months"),
         F.col("last_y").cast("bigint").alias("last_month_units"),
     )
+
+
+def retail_also_bought(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the five others that most of its buyers bought, and the share of buyers who did.
+
+    The distinct purchases are checkpointed, so both sides of the join on the
+    customer are plain reads, and adaptive execution splits a customer who
+    bought very many products.  Each pair of products is counted once and
+    listed for both.
+    """
+    work_root(spark)
+    bought = (
+        _t(spark, source_dir, "shop_orders")
+        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+        .select("user_id", "product_id")
+        .distinct()
+        .checkpoint()
+    )
+    both = (
+        bought.join(bought.withColumnRenamed("product_id", "other_product_id"), "user_id")
+        .where(F.col("product_id") < F.col("other_product_id"))
+        .groupBy("product_id", "other_product_id")
+        .agg(F.count("*").alias("buyers"))
+    )
+    ways = F.array(
+        F.struct("product_id", "other_product_id"),
+        F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")),
+    )
+    pairs = both.select(F.inline(ways), "buyers")
+    top = top_n_per_group(pairs, ["product_id"], 5, [F.desc("buyers"), F.asc("other_product_id")])
+    customers = bought.groupBy("product_id").agg(F.count("*").alias("customers"))
+    return top.join(customers, "product_id").select(
+        "product_id", "rank", "other_product_id", "buyers", (F.col("buyers") / F.col("customers")).alias("share")
+    )
+
+
+ALSO_BOUGHT_SQL = """
+WITH bought AS (
+  SELECT DISTINCT user_id, product_id FROM shop_orders WHERE user_id IS NOT NULL AND product_id IS NOT NULL
+), customers AS (
+  SELECT product_id, COUNT(*) AS customers FROM bought GROUP BY product_id
+), pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, COUNT(*)::BIGINT AS buyers
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+  GROUP BY a.product_id, b.product_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY buyers DESC, other_product_id) AS INTEGER) AS rank
+  FROM pairs
+)
+SELECT product_id, rank, other_product_id, buyers, buyers / customers AS share
+FROM ranked JOIN customers USING (product_id) WHERE rank <= 5
+"""

@@ -25,9 +25,11 @@ from kilnflow.operators.running import running_sum
 from kilnflow.operators.signal import disproportionality
 from kilnflow.plans import vet as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
+from kilnflow.quality.profile import json_profile
 from kilnflow.session import new_work_dir, read_table, spread_for_parsing, work_root
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, materialize_table, new_load_id
 from kilnflow.sources.feed import offered_reports, page_offer_counts, page_reports, rejected_pages
+from kilnflow.sources.recorded_feed import replay_fetch
 
 PAGES = "vet_report_pages"
 # Fixed as-of time of the freshness report.
@@ -189,6 +191,39 @@ WHERE http_status IS NULL OR http_status <> 200 OR body IS NULL
 """
 
 
+def fetch_feeds(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
+    """Fetch all pages of the recorded feeds into a new page table under ``root``, which every job here can read."""
+    replay_fetch(responses).write.parquet(f"{root}/{PAGES}.parquet")
+    return read_table(spark, root, PAGES)
+
+
+def vet_feed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch every feed in ``vet_feed_responses`` into a new page table and return it."""
+    return fetch_feeds(spark, read_table(spark, source_dir, "vet_feed_responses"), new_work_dir(spark, "vet_pages"))
+
+
+FETCHED_PAGES_SQL = """
+WITH asked AS (
+  SELECT url, http_status, body, regexp_extract(url, '^(.*)[?]skip=', 1) AS feed,
+         CAST(regexp_extract(url, 'skip=([0-9]+)', 1) AS INTEGER) AS requested_skip
+  FROM vet_feed_responses WHERE url LIKE '%&limit=100'
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY feed ORDER BY requested_skip) - 1 AS place,
+         count(CASE WHEN http_status = 404 THEN 1 END) OVER (
+           PARTITION BY feed ORDER BY requested_skip ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+         ) - CASE WHEN http_status = 404 THEN 1 ELSE 0 END AS ended
+  FROM asked WHERE requested_skip % 100 = 0
+)
+SELECT url, requested_skip, 100 AS requested_limit, http_status, body
+FROM placed WHERE requested_skip = 100 * place AND ended = 0
+"""
+
+
+def vet_payload_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field path and JSON type in the stored reports: reports that hold it, and occurrences in all."""
+    return json_profile(raw_reports(_pages(spark, source_dir)), "raw_payload").withColumnRenamed("texts", "reports")
+
+
 # --- silver ------------------------------------------------------------------
 
 def _stg(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,11 +336,16 @@ def quality_tests(raw: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
     return quality_report({"vet_feed_load": raw, **models}, DECLARED_CHECKS)
 
 
-def vet_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failure count and status of every declared check."""
+def checked_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The raw table and the star models that the declared checks are about."""
     work_root(spark)
     raw = raw_reports(_pages(spark, source_dir)).checkpoint()
-    return quality_tests(raw, star_models(m.stg_payload(raw)))
+    return {"vet_feed_load": raw, **star_models(m.stg_payload(raw))}
+
+
+def vet_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count and status of every declared check."""
+    return quality_report(checked_models(spark, source_dir), DECLARED_CHECKS)
 
 
 def refresh_star(spark: SparkSession, pages: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -405,15 +445,13 @@ def vet_report_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def serious_ingredients_by_species(models: dict[str, DataFrame]) -> DataFrame:
     """Distinct serious reports per (species, ingredient), ranked within species."""
     serious = (
-        models["vet_fact_event"]
+        models["vet_events"]
         .where(F.lower(F.trim("serious_ae")) == "true")
-        .join(models["vet_dim_animal"].select("animal_id", "species"), "animal_id")
         .select("unique_aer_id_number", "species")
         .distinct()
     )
     ingredients = (
-        models["vet_fact_drug"]
-        .join(models["vet_dim_drug"].select("drug_id", "drug_name"), "drug_id")
+        models["vet_drugs"]
         .where(F.col("drug_name") != m.NA)
         .select("unique_aer_id_number", "drug_name")
         .distinct()
@@ -450,18 +488,12 @@ def vet_outcomes_by_species_month(spark: SparkSession, source_dir: str) -> DataF
     """Distinct reports per species, receive month and medical outcome."""
     models = star_models(_stg(spark, source_dir))
     ev = (
-        models["vet_fact_event"]
+        models["vet_events"]
         .where(F.col("original_receive_date") != F.lit(SENTINEL_DATE))
-        .join(models["vet_dim_animal"].select("animal_id", "species"), "animal_id")
         .select("unique_aer_id_number", "species", F.date_format("original_receive_date", "yyyy-MM").alias("receive_month"))
         .distinct()
     )
-    oc = (
-        models["vet_fact_outcome"]
-        .join(models["vet_dim_outcome"], "outcome_id")
-        .select("unique_aer_id_number", "medical_status")
-        .distinct()
-    )
+    oc = models["vet_outcomes"].select("unique_aer_id_number", "medical_status").distinct()
     return (
         ev.join(oc, "unique_aer_id_number")
         .groupBy("species", "receive_month", "medical_status")
@@ -483,17 +515,8 @@ def vet_top_reactions_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     are listed with their estimated count.
     """
     models = star_models(_stg(spark, source_dir))
-    species = (
-        models["vet_fact_event"]
-        .join(models["vet_dim_animal"].select("animal_id", "species"), "animal_id")
-        .select("unique_aer_id_number", "species")
-        .distinct()
-    )
-    rows = (
-        models["vet_fact_reaction"]
-        .join(models["vet_dim_reaction"].select("reaction_id", "veddra_term_name"), "reaction_id")
-        .join(species, "unique_aer_id_number")
-    )
+    species = models["vet_events"].select("unique_aer_id_number", "species").distinct()
+    rows = models["vet_reactions"].select("unique_aer_id_number", "veddra_term_name").join(species, "unique_aer_id_number")
     summary = rows.groupBy("species").agg(
         F.count("*").alias("n"),
         F.expr("approx_top_k(veddra_term_name, 100, 10000)").alias("top"),

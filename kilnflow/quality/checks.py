@@ -69,6 +69,37 @@ def quality_report(models: dict[str, DataFrame], checks: list[CheckSpec]) -> Dat
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def failing_rows(models: dict[str, DataFrame], checks: list[CheckSpec]) -> DataFrame:
+    """The rows that fail each check: model, column_name, test, value, failing_row.
+
+    All rows that share a repeated value fail 'unique', and ``value`` is that
+    value as text.  ``failing_row`` is the whole row as JSON, NULLs included.
+    """
+    parts = []
+    for spec in checks:
+        df, value = models[spec.model], F.lit(None).cast("string")
+        row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+        if spec.test == "unique":
+            value = F.col(spec.column_name).cast("string")
+            failing = df.join(check_unique(df, spec.column_name), spec.column_name, "left_semi")
+        elif spec.test == "not_null":
+            failing = check_not_null(df, spec.column_name)
+        elif spec.test == "no_nulls":
+            failing = check_no_nulls(df)
+        else:
+            raise ValueError(f"unknown test {spec.test!r}")
+        parts.append(
+            failing.select(
+                F.lit(spec.model).alias("model"),
+                F.lit(spec.column_name).alias("column_name"),
+                F.lit(spec.test).alias("test"),
+                value.alias("value"),
+                row.alias("failing_row"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_freshness(
     df: DataFrame,
     source: str,

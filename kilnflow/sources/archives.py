@@ -48,6 +48,8 @@ TABLE_COLUMNS = {
     ).split(),
     "REAC": "primaryid caseid pt drug_rec_act".split(),
     "OUTC": "primaryid caseid outc_cod".split(),
+    "THER": "primaryid caseid dsg_drug_seq start_dt end_dt dur dur_cod".split(),
+    "INDI": "primaryid caseid indi_drug_seq indi_pt".split(),
 }
 
 BATCH_ROWS = 20_000
@@ -79,17 +81,17 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def member_route(member_name: str) -> tuple[str | None, str | None]:
-    """(table, None) for a loaded member, else (None, reason).
+def member_route(member_name: str, tables: tuple[str, ...] = LOADED_TABLES) -> tuple[str | None, str | None]:
+    """(table, None) for a member of one of ``tables``, else (None, reason).
 
-    A member is loaded when its path starts with 'ASCII' and ends with
-    '.txt' (case-sensitive) and its file name starts with a loaded table's
+    A member is wanted when its path starts with 'ASCII' and ends with
+    '.txt' (case-sensitive) and its file name starts with a wanted table's
     name; the reason is 'filtered' or 'unknown_table' otherwise.
     """
     if not (member_name.startswith("ASCII") and member_name.endswith(".txt")):
         return None, "filtered"
     prefix = posixpath.basename(member_name)[:4]
-    if prefix in LOADED_TABLES:
+    if prefix in tables:
         return prefix, None
     return None, "unknown_table"
 
@@ -181,8 +183,8 @@ def _lines(batches: Iterator[pd.DataFrame], tables: tuple[str, ...]) -> Iterator
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    table, _ = member_route(info.filename)
-                    if table not in tables:
+                    table, _ = member_route(info.filename, tables)
+                    if table is None:
                         continue
                     rows: list[tuple] = []
                     header = None
@@ -223,10 +225,10 @@ def columns_from_headers(table: str, headers: list[str]) -> list[str]:
     return TABLE_COLUMNS[table] + sorted(named.difference(TABLE_COLUMNS[table]))
 
 
-def all_header_columns(lines: DataFrame) -> dict[str, list[str]]:
-    """Columns of every loaded table from one pass over the distinct headers (one per member)."""
+def all_header_columns(lines: DataFrame, tables: tuple[str, ...] = LOADED_TABLES) -> dict[str, list[str]]:
+    """Columns of each table from one pass over the distinct headers (one per member)."""
     pairs = lines.select("table_name", "header").distinct().collect()
-    return {t: columns_from_headers(t, [h for tt, h in pairs if tt == t]) for t in LOADED_TABLES}
+    return {t: columns_from_headers(t, [h for tt, h in pairs if tt == t]) for t in tables}
 
 
 def header_columns(lines: DataFrame, table: str) -> list[str]:
@@ -239,25 +241,32 @@ def header_columns(lines: DataFrame, table: str) -> list[str]:
     return columns_from_headers(table, headers)
 
 
-def parse_table(lines: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
-    """Rows of one raw table: every header-named field as text, empty → NULL.
+def parse_fields(lines: DataFrame, table: str, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every header-named field of a table's lines as text, empty → NULL.
 
-    Adds ``_hash_id``, the key hash of the row.  Carries archive_name and
-    received_at so the loader can order batches.
+    Carries archive_name, received_at and the columns of ``lines`` named in ``keep``.
     """
-    from kilnflow.functions.hashing import key_hash
-
-    cols = columns if columns is not None else header_columns(lines, table)
     rows = lines.where((F.col("table_name") == table) & F.col("line").isNotNull()).select(
         "archive_name",
         "received_at",
+        *keep,
         F.split(F.col("header"), r"\$", -1).alias("__h"),
         F.split(F.col("line"), r"\$", -1).alias("__f"),
     )
     fields = []
-    for c in cols:
+    for c in columns:
         pos = F.array_position(F.col("__h"), F.lit(c)).cast("int")
         val = F.when(pos > 0, F.try_element_at(F.col("__f"), pos))
         fields.append(F.when(val != "", val).alias(c))
-    out = rows.select("archive_name", "received_at", *fields)
+    return rows.select("archive_name", "received_at", *keep, *fields)
+
+
+def parse_table(
+    lines: DataFrame, table: str, columns: list[str] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rows of one raw table (see ``parse_fields``) with ``_hash_id``, the key hash of the row."""
+    from kilnflow.functions.hashing import key_hash
+
+    cols = columns if columns is not None else header_columns(lines, table)
+    out = parse_fields(lines, table, cols, keep)
     return out.withColumn("_hash_id", key_hash(*[F.col(k) for k in KEY_FIELDS[table]]))

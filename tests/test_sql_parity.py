@@ -28,6 +28,8 @@ CASES = [
     (retail.retail_top_products_per_category, retail.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (retail.retail_orphan_orders, retail.ORPHAN_ORDERS_SQL),
     (retail.retail_product_ratings, retail.PRODUCT_RATINGS_SQL),
+    (retail.retail_also_bought, retail.ALSO_BOUGHT_SQL),
+    (lodging.lodging_host_history, lodging.HOST_HISTORY_SQL),
 ]
 
 
