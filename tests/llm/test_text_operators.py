@@ -14,7 +14,7 @@ from kilnflow.llm.hidden_markov import hidden_markov_scores
 from kilnflow.llm.license_match import TEMPLATES, license_matches
 from kilnflow.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 from kilnflow.llm.perspectives import rotated_perspectives
-from kilnflow.llm.repeated_passages import compact_windows, repeated_passages
+from kilnflow.llm.repeated_passages import compact_windows, matching_passages, repeated_passages
 from kilnflow.llm.repetition import repeats_too_much, repetition_measures
 from kilnflow.llm.shuffled_shards import shuffled_shards
 from kilnflow.llm.source_mixing import mixed_sources
@@ -155,6 +155,23 @@ def test_repeated_passages(spark):
     assert repeated_passages(frame(spark, texts[:1])).count() == 0
 
 
+@pytest.mark.parametrize("n_words", range(50, 91))
+def test_one_changed_word_hides_no_passage(n_words):
+    """Numbers stand for shingles; a changed word replaces the five that hold it."""
+    n = n_words - 4
+    a = np.arange(n + 100)
+    for word in range(n_words):
+        b = np.arange(1000, 1100 + n)
+        b[50 : 50 + n] = a[50 : 50 + n]
+        changed = np.arange(max(0, word - 4), min(n, word + 1))
+        b[50 + changed] += 5000
+        for centre in {50 + k for k in (0, n // 2, n - 1)} - set(50 + changed):
+            windows = np.array([(which, 0, centre, n + 99, 0, centre, n + 99) for which in (0, 1)])
+            [(lo, hi, p_lo, p_hi, similarity)] = matching_passages(a, b, windows, 46, 80, False)
+            assert similarity >= 0.8 and min(hi - lo, p_hi - p_lo) >= 46
+            assert lo <= 50 + 5 and hi >= 45 + n
+
+
 def test_forward_and_expectations_match_plain_loops():
     rng = np.random.default_rng(0)
     m = hidden_markov.Markov(rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(7), 3).T.copy())
