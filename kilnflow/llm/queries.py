@@ -102,13 +102,10 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents in random order over shards whose row counts differ by one at most."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    sized = read_table(spark, source_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return shuffled_shards(sized, SHARDS).select(
+    return shuffled_shards(read_table(spark, source_dir, "documents"), SHARDS).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

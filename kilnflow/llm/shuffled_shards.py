@@ -48,7 +48,7 @@ def shuffled_shards(
     path = new_work_dir(df.sparkSession, "shuffled")
     gathered.select("bucket", F.posexplode(F.shuffle("entries", seed)).alias("place", "entry")).select(
         "bucket", "place", "entry.row"
-    ).write.parquet(path)
+    ).write.parquet(path, compression="zstd")
     written = df.sparkSession.read.parquet(path)
 
     # One row per bucket, so the running total is over a tiny table.
@@ -56,7 +56,8 @@ def shuffled_shards(
     before = F.coalesce(F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = sizes.select("bucket", before.alias("start"))
     position = F.col("start") + F.col("place")
-    return written.join(starts, "bucket").select(
+    # One small row per bucket is broadcast, so the texts are not moved a third time.
+    return written.join(F.broadcast(starts), "bucket").select(
         "row.*",
         F.pmod(position, F.lit(shards)).cast("int").alias("shard"),
         F.floor(position / shards).cast("bigint").alias("slot"),

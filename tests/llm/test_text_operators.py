@@ -1,13 +1,14 @@
 """The text operators on small made-up rows, against plain Python versions, with odd rows throughout."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kilnflow.llm import hidden_markov, near_duplicates, repetition
+from kilnflow.llm import hidden_markov, near_duplicates, queries, repetition
 from kilnflow.llm.benchmark_search import PatternTables, benchmark_passages, without_benchmark_passages
 from kilnflow.llm.fair_toxicity import fit_toxicity, toxicity_score, without_toxic_documents
 from kilnflow.llm.hidden_markov import hidden_markov_scores
@@ -274,6 +275,16 @@ def test_shards_are_even_gapless_and_repeatable(spark):
     assert shuffled_shards(docs.limit(0), 7).count() == 0
 
 
+def test_whole_documents_are_sharded(spark, monkeypatch):
+    docs, seen = frame(spark, ["some text", None, "", "some text"]), []
+    monkeypatch.setattr(queries, "read_table", lambda *_: docs)
+    monkeypatch.setattr(queries, "shuffled_shards", lambda df, n: seen.append(df.columns) or shuffled_shards(df, n))
+    rows = queries.document_shards(spark, "").collect()
+    assert seen == [docs.columns]
+    crc = zlib.crc32(b"some text")
+    assert sorted((r.doc_id, r["size"], r.text_crc32) for r in rows) == [(0, 25, crc), (1, 16, 0), (2, 16, 0), (3, 25, crc)]
+
+
 def test_mixture_meets_weights_and_shares_out_shortages(spark):
     rows = [(k, source, lang) for k, (source, lang) in enumerate([("a", "en")] * 800 + [("b", "en")] * 400 + [("c", "de")] * 50 + [("d", None)] * 400)]
     docs = spark.createDataFrame(rows, "doc_id int, source string, lang string").withColumn("text", F.lit("some text")).withColumn("epoch", F.lit("own"))
