@@ -1,4 +1,10 @@
-"""Licence notices inside documents, by Dice similarity of word bigrams to licence templates."""
+"""Licence notices inside documents, by Dice similarity of word bigrams to licence templates.
+
+Covered are Apache-2.0, MIT, ISC, BSD-2-Clause, BSD-3-Clause, GPL-2.0, GPL-3.0,
+LGPL-2.1, LGPL-3.0, AGPL-3.0, MPL-2.0, the Unlicense, CC0-1.0 and the Creative
+Commons 4.0 licences (BY, BY-SA, BY-NC, BY-ND, BY-NC-SA, BY-NC-ND).  Long
+licences are known by their file header and the opening of their text.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +18,43 @@ from pyspark.sql import functions as F
 
 from kilnflow.llm.words import alphanumeric_words, utf8
 
+
+
+def _gnu_header(license_name: str, version: str, work: str = "program") -> str:
+    """The customary file header of the GNU licences."""
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {license_name} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        f"later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+        f"{license_name} for more details."
+    )
+
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE "
+    "USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_CREATIVE_COMMONS = {
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 #: Public licence texts and customary notices, without copyright lines.
 TEMPLATES = {
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
@@ -48,7 +91,65 @@ TEMPLATES = {
         "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
         "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
     ),
+    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": (
+        _BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission. " + _BSD_DISCLAIMER
+    ),
+    "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0 header": _gnu_header("GNU General Public License", "2"),
+    "GPL-3.0 header": _gnu_header("GNU General Public License", "3"),
+    "LGPL-2.1 header": _gnu_header("GNU Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0 header": _gnu_header("GNU Lesser General Public License", "3"),
+    "AGPL-3.0 header": _gnu_header("GNU Affero General Public License", "3"),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "Apache-2.0": (
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. \"License\" shall mean the terms and "
+        "conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document. "
+        "\"Licensor\" shall mean the copyright owner or entity authorized by the copyright owner that is granting the License."
+    ),
+    "GPL-2.0": (
+        "The licenses for most software are designed to take away your freedom to share and change it. By contrast, the "
+        "GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure "
+        "the software is free for all its users. This General Public License applies to most of the Free Software "
+        "Foundation's software and to any other program whose authors commit to using it."
+    ),
+    "GPL-3.0": (
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works. The licenses "
+        "for most software and other practical works are designed to take away your freedom to share and change the works."
+    ),
+    "LGPL-2.1": (
+        "This license, the Lesser General Public License, applies to some specially designated software "
+        "packages--typically libraries--of the Free Software Foundation and other authors who decide to use it."
+    ),
+    "LGPL-3.0": (
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+        "GNU General Public License, supplemented by the additional permissions listed below."
+    ),
+    "AGPL-3.0": (
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software."
+    ),
+    "MPL-2.0": (
+        "1.1. \"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns "
+        "Covered Software. 1.2. \"Contributor Version\" means the combination of the Contributions of others (if any) used "
+        "by a Contributor and that particular Contributor's Contribution."
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means."
+    ),
+    "CC0-1.0 notice": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."
+    ),
 }
+for _code, _name in _CREATIVE_COMMONS.items():
+    TEMPLATES[f"CC-{_code}-4.0 long notice"] = f"This work is licensed under a Creative Commons {_name} 4.0 International License."
+    TEMPLATES.setdefault(f"CC-{_code}-4.0 notice", f"Licensed under CC {_code} 4.0.")
 
 Bigram = tuple[bytes, bytes]
 
@@ -65,7 +166,8 @@ def find_licenses(
     A template is compared with the passages of its own length that start at
     one of its bigrams, or with the whole text if that is shorter.  It is
     skipped when the text is too short to reach ``least``, or holds too few of
-    its bigrams.
+    its bigrams.  Licences of one family resemble each other, so of matches
+    that cover mostly the same words only the most similar is returned.
     """
     pairs = _bigrams(words)
     hits = [k for k, pair in enumerate(pairs) if pair in known]
@@ -89,7 +191,13 @@ def find_licenses(
                     best = (2 * shared / (width + size), begin)
         if best:
             found.append((name, best[0], best[1], best[1] + width + 1))
-    return sorted(found, key=lambda f: (f[2], -f[1], f[0]))
+    best_ones = [f for f in found if not any(g[1] > f[1] and _mostly_same(f, g) for g in found)]
+    return sorted(best_ones, key=lambda f: (f[2], -f[1], f[0]))
+
+
+def _mostly_same(f: tuple[str, float, int, int], g: tuple[str, float, int, int]) -> bool:
+    """Whether two matches share more than half of the words of the longer one."""
+    return 2 * (min(f[3], g[3]) - max(f[2], g[2])) > max(f[3] - f[2], g[3] - g[2])
 
 
 def license_matches(

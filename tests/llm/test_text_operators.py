@@ -247,6 +247,16 @@ def test_license_matches(spark):
     assert not any(found[k] for k in range(2, 6))
 
 
+def test_every_licence_is_told_from_its_family(spark):
+    names = list(TEMPLATES)
+    docs = frame(spark, [f"some code {TEMPLATES[name]} and more of it" for name in names])
+    found = {names[r.doc_id]: [m.license for m in r.licenses if m.similarity == 1] for r in license_matches(docs).collect()}
+    assert all(name in found[name] for name in names)
+    assert {"BSD-3-Clause", "MPL-2.0", "LGPL-3.0", "AGPL-3.0", "GPL-3.0 header", "CC-BY-SA-4.0 long notice"} <= found.keys()
+    rows = license_matches(docs.where(F.col("doc_id").isin(names.index("BSD-3-Clause"), names.index("AGPL-3.0 header")))).collect()
+    assert sorted(m.license for r in rows for m in r.licenses) == ["AGPL-3.0 header", "BSD-3-Clause"]
+
+
 def test_every_speaker_gets_a_perspective(spark):
     """A made-up talk of three."""
     talk = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "<|im_start|>assistant\nno"), (1, 2, "bob", "<|im_start|>assistant\nno"),
