@@ -27,20 +27,40 @@ IDENTITY_TERMS = (
     ("old", "young"),
 )
 
+#: How many first letters of a word are features of their own.
+BEGINNINGS = (3, 4)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of toxicity: ``bias`` plus the weight of every distinct word of a text that has one."""
+    """Log-odds of toxicity: ``bias`` plus the weight of every distinct word and word beginning of a text that has one.
+
+    ``whole`` are the words whose beginnings do not count.
+    """
 
     bias: float
     weights: dict[bytes, float]
+    whole: frozenset[bytes] = frozenset()
 
     def score(self, text: bytes) -> float:
         """The probability that a text is toxic."""
-        odds = self.bias + sum(self.weights[w] for w in sorted(self.weights.keys() & set(alphanumeric_words(text))))
+        odds = self.bias + sum(self.weights[w] for w in sorted(self.weights.keys() & _features(text, self.whole)))
         return float(1 / (1 + np.exp(-odds)))
 
 
+def _features(text: bytes, whole: frozenset[bytes]) -> set[bytes]:
+    """The distinct words of a text, and the first three and four letters of longer ones, marked with ``*``."""
+    words = set(alphanumeric_words(text))
+    found = set(words)
+    for word in words - whole:
+        if word.isascii():
+            found.update(word[:k] + b"*" for k in BEGINNINGS if len(word) > k)
+        else:
+            characters = word.decode(errors="replace")
+            found.update(characters[:k].encode() + b"*" for k in BEGINNINGS if len(characters) > k)
+    return found
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -55,9 +75,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier on at most ``max_labelled`` labelled documents, chosen by a hash of their id.
 
-    The features are the presence of the ``max_words`` words whose
-    association with the label is strongest (chi-squared) and of the identity
-    terms.  Every labelled text with an identity term is paired with copies
+    The features are the presence of the ``max_words`` words and word beginnings
+    whose association with the label is strongest (chi-squared) and of the
+    identity terms.  Beginnings recognise inflected and compound words that are
+    too rare to be learnt one by one; identity terms have none, so that
+    swapping them changes nothing else.  Every labelled text with an identity term is paired with copies
     in which another term of the group takes its place, and the squared
     change of log-odds costs ``fairness`` times its mean.  ``sparsity``, divided
     by the root of the number of documents learnt from, drives weights of
@@ -75,16 +97,17 @@ def fit_toxicity(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_labelled)
     )
+    terms = {t for group in identity_terms for t in group}
+    whole = frozenset(t.encode() for t in terms)
     path = new_work_dir(spark, "labelled")
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     # At most max_labelled rows of two numbers, so the broadcast is bounded.
-    texts.join(F.broadcast(chosen), "id").select("label", _distinct_words(F.col("text")).alias("words")).write.parquet(path)
+    texts.join(F.broadcast(chosen), "id").select("label", _distinct_features(F.col("text"), whole).alias("words")).write.parquet(path)
     labelled = spark.read.parquet(path)
     n, positive = labelled.agg(F.count("*"), F.sum("label")).first()
     if not n:
         return ToxicityModel(-np.inf, {})
 
-    terms = {t for group in identity_terms for t in group}
     seen, toxic = F.col("seen"), F.col("toxic")
     surprise = seen * positive / n
     spread = F.greatest(surprise * (1 - F.lit(positive / n)) * (1 - seen / (n + 1)), F.lit(1e-9))
@@ -100,13 +123,13 @@ def fit_toxicity(
     known = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
     rows = labelled.select("label", F.array_intersect("words", known).alias("words")).toPandas()
     weights, bias = _fit(rows, vocabulary, identity_terms, fairness, sparsity / n**0.5)
-    return ToxicityModel(bias, {w.encode(): float(x) for w, x in zip(vocabulary, weights, strict=True) if x})
+    return ToxicityModel(bias, {w.encode(): float(x) for w, x in zip(vocabulary, weights, strict=True) if x}, whole)
 
 
-def _distinct_words(text: Column) -> Column:
+def _distinct_features(text: Column, whole: frozenset[bytes]) -> Column:
     @F.pandas_udf("array<string>")
     def split(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: [w.decode(errors="replace") for w in sorted(set(alphanumeric_words(t)))])
+        return column.map(lambda t: [w.decode(errors="replace") for w in sorted(_features(t, whole))])
 
     return split(text)
 

@@ -238,6 +238,16 @@ def test_toxicity_leaves_neutral_mentions_alone(spark):
     assert without_toxic_documents(docs, labels.limit(0)).count() == 602
 
 
+def test_toxicity_of_rare_compounds(spark):
+    """Made-up words: insults share a beginning, and none occurs twice."""
+    texts = [" ".join([*prose(k, 12), f"{'grumpf' if k % 2 else 'lind'}{k}en"]) for k in range(400)]
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id bigint, toxic int")
+    model = fit_toxicity(docs, labels)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity_score(model).alias("score")).collect()}
+    assert all((scores[k] > 0.5) == (k % 2 == 1) for k in range(300, 400))
+
+
 def test_license_matches(spark):
     body = TEMPLATES["MIT"].upper().replace("SOFTWARE", "Software,")
     docs = frame(spark, [f"some code\n{body}\nmore", "x\nReleased under the MIT License.", "we license nothing", None, "", "mit"])
