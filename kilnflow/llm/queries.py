@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from kilnflow.llm.repeated_passages import repeated_passages
 from kilnflow.llm.repetition import repeats_too_much, repetition_measures
 from kilnflow.llm.shuffled_shards import shuffled_shards
 from kilnflow.llm.source_mixing import mixed_sources
-from kilnflow.session import read_table
+from kilnflow.llm.token_files import read_token_files, write_token_files
+from kilnflow.session import new_work_dir, read_table
 
 #: Documents scoring this much or more count as toxic.
 TOXIC = 0.3
@@ -123,3 +126,14 @@ def hidden_markov_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame
 def passage_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares, nearly or exactly, with an earlier one."""
     return repeated_passages(read_table(spark, source_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files and list each document as read from them.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = new_work_dir(spark, "tokens")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(read_table(spark, source_dir, "documents"), path, tokenizer, end_id=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
