@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnflow.llm.benchmark_search import benchmark_passages
+from kilnflow.llm.collocations import collocations
 from kilnflow.llm.fair_toxicity import fit_toxicity, toxicity_score
 from kilnflow.llm.hidden_markov import hidden_markov_scores
 from kilnflow.llm.license_match import license_matches
@@ -137,3 +138,8 @@ def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | N
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(read_table(spark, source_dir, "documents"), path, tokenizer, end_id=1)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, source_dir, "documents"))
