@@ -152,8 +152,8 @@ def shard_automaton(texts: pa.Array, width: int) -> Automaton:
     if not len(starts):
         return Automaton([], np.zeros((0, width), np.uint32), np.zeros(0, np.int64))
     # Words end to end, as Arrow keeps them.
-    letters = np.cumsum(inside, dtype=np.int64)
-    offsets = np.append(letters[starts] - 1, letters[-1])
+    letters = np.cumsum(inside, dtype=np.int32 if len(data) < 2**31 else np.int64)
+    offsets = np.append(letters[starts] - 1, letters[-1]).astype(np.int64)
     words = pa.Array.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[data[inside]])]
     ).dictionary_encode()
@@ -220,9 +220,10 @@ def _batch(rows: list[dict], types: pa.Schema) -> pa.RecordBatch:
 def _cut(batches: Iterable[pa.RecordBatch], bounds: list[tuple[str, list[bytes]]]) -> Iterator[pa.RecordBatch]:
     """Cut each shard at the bounds; range k holds the paths from bound k-1 to before bound k."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for k in range(len(batch)):
+            row = batch.slice(k, 1).to_pylist()[0]
             automaton = Automaton.unpacked(row)
-            places = [automaton.place(k) if g == row["grp"] else len(automaton.paths) * (g > row["grp"]) for g, k in bounds]
+            places = [automaton.place(key) if g == row["grp"] else len(automaton.paths) * (g > row["grp"]) for g, key in bounds]
             cuts = [0, *places, len(automaton.paths)]
             for number, (begin, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if begin < end:
@@ -271,8 +272,8 @@ def collocations(
     longest: int = 5,
     least: int = 100,
     top: int = 2000,
-    shard_bytes: int = 16_000_000,
-    range_paths: int = 3_000_000,
+    shard_bytes: int = 10_000_000,
+    range_paths: int = 1_500_000,
 ) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words in each group by how much likelier they are than their parts.
 

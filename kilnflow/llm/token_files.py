@@ -72,9 +72,13 @@ class WordEncoder:
             parts.append((stem, word[len(stem) :]) if stem[-1:].isalnum() and "<" not in word else (word, ""))
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({part for both in parts for part in both if part not in self.known})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((part, e.ids) for part, e in zip(new, encoded, strict=True))
+        new = {part for both in parts for part in both if part not in self.known}
+        # Lower-case ASCII letters need no normalising or splitting; they go straight to the tokenizer's model.
+        plain = {part for part in new if part.isascii() and part.isalpha() and part.islower()}
+        self.known.update((part, [token.id for token in self.tokenizer.model.tokenize(part)]) for part in plain)
+        other = list(new - plain)
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update((part, e.ids) for part, e in zip(other, encoded, strict=True))
         return [self.known[stem] + self.known[marks] if marks else self.known[stem] for stem, marks in parts]
 
 
@@ -122,23 +126,33 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         if counts.max() < FEWEST_PAIRS:
             break
         pairs = ordered[first[counts >= max(FEWEST_PAIRS, counts.max() // 4)]]
-        which = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        at = np.flatnonzero(pairs[which] == keys)
+        # Most keys fall into slots that no frequent pair has; only the others are looked up.
+        slots = np.zeros(1 << 20, bool)
+        slots[_slot(pairs)] = True
+        at = np.flatnonzero(slots[_slot(keys)])
+        which = np.minimum(np.searchsorted(pairs, keys[at]), len(pairs) - 1)
+        same = pairs[which] == keys[at]
+        at, which = at[same], which[same]
         # Of pairs that overlap in a row, every other one is replaced.
         place = np.arange(len(at))
         row = np.maximum.accumulate(np.where(np.append(True, at[1:] != at[:-1] + 1), place, 0))
-        at = at[(place - row) % 2 == 0]
-        uses = np.bincount(which[at], minlength=len(pairs))
+        alternate = (place - row) % 2 == 0
+        at, which = at[alternate], which[alternate]
+        uses = np.bincount(which, minlength=len(pairs))
         used = np.flatnonzero(uses)
         number = np.cumsum(uses > 0) - 1 + first_symbol + len(rules)
         new = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], axis=1)
         sizes = np.append(sizes, _lengths(new, sizes, first_symbol).sum(axis=1))
         rules = np.concatenate([rules, new])
-        sequence[at] = number[which[at]]
+        sequence[at] = number[which]
         sequence = np.delete(sequence, at + 1)
     return sequence.astype(np.uint32), rules.astype(np.uint32), sizes
 
 
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def _lengths(symbols: np.ndarray, sizes: np.ndarray, first_symbol: int) -> np.ndarray:
     """How many ids each symbol stands for."""
     out = np.ones(symbols.shape, np.int64)
