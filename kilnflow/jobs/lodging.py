@@ -21,7 +21,7 @@ from kilnflow.plans import lodging as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.session import new_work_dir, read_table
 from kilnflow.sinks.incremental import APPENDED, CUTOFF, append_incremental, plan_cursor_loads
-from kilnflow.sinks.tables import materialize_table, materialize_view, new_load_id
+from kilnflow.sinks.tables import materialize_table, materialize_view
 
 # Fixed as-of time of the freshness report.
 AS_OF = dt.datetime(2024, 7, 15, tzinfo=dt.timezone.utc)
@@ -187,8 +187,11 @@ def lodging_fact_reviews_dropped(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def apply_review_loads(spark: SparkSession, reviews: DataFrame, fact_path: str, load_id: str | None = None) -> DataFrame:
-    """Append the loads in ``reviews`` to the stored review fact; return the appended rows."""
+def apply_review_loads(spark: SparkSession, reviews: DataFrame, fact_path: str, batch_id: str | None = None) -> DataFrame:
+    """Append the loads in ``reviews`` to the stored review fact; return the appended rows.
+
+    ``batch_id`` names a batch that may hold parts of loads (see ``append_incremental``).
+    """
     staged = reviews.select(
         "listing_id",
         F.col("date").alias("review_date"),
@@ -199,7 +202,7 @@ def apply_review_loads(spark: SparkSession, reviews: DataFrame, fact_path: str,
     )
     return append_incremental(
         spark, staged, fact_path, "loaded_at", "review_date", F.col("review_text").isNotNull(),
-        FACT_COLUMNS, load_id or new_load_id(),
+        FACT_COLUMNS, batch_id,
     )
 
 

@@ -104,7 +104,8 @@ def land_feed_pages(
     Creates the table if absent, quarantines unusable pages, appends every
     offered report whose content hash is not stored yet (the earliest page of
     the batch bringing it wins) and returns the per-page audit: page_id,
-    offered, inserted, skipped, total.  Replaying pages appends nothing.
+    offered, inserted, skipped, total.  Replaying pages appends nothing,
+    neither reports nor quarantined pages.
     ``load_time`` stamps ``_created_at`` (default: the current time).
     ``load_id`` names the load's partition and must be new.
 
@@ -120,7 +121,10 @@ def land_feed_pages(
     if quarantine_path is not None:
         quarantine = LoadTable(spark, quarantine_path, REJECT_SCHEMA)
         quarantine.create_if_absent()
-        quarantine.append(rejected_pages(pages).select(*[f.name for f in REJECT_SCHEMA.fields]), load_id)
+        held = quarantine.read().select("page_id", "fetched_at")
+        rejected = rejected_pages(pages).select(*[f.name for f in REJECT_SCHEMA.fields]).alias("new")
+        again = [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in held.columns]
+        quarantine.append(rejected.join(held.alias("held"), again, "left_anti"), load_id)
     reports = page_reports(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = table.read_with_load().where(F.col(LOAD_COL) != load_id).drop(LOAD_COL)
@@ -348,7 +352,9 @@ def vet_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_report(checked_models(spark, source_dir), DECLARED_CHECKS)
 
 
-def refresh_star(spark: SparkSession, pages: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def refresh_star(
+    spark: SparkSession, pages: DataFrame, root: str, load_time: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Land ``pages`` and rebuild every star table under ``root``.
 
     Returns (one row per written model with its row count, the declared
@@ -356,7 +362,7 @@ def refresh_star(spark: SparkSession, pages: DataFrame, root: str) -> tuple[Data
     replaces the previous one for readers, so a rerun on the same input
     leaves the same tables.
     """
-    land_feed_pages(spark, pages, f"{root}/raw_reports", f"{root}/rejected_pages")
+    land_feed_pages(spark, pages, f"{root}/raw_reports", f"{root}/rejected_pages", load_time)
     raw = LoadTable(spark, f"{root}/raw_reports", RAW_SCHEMA).read()
     stg = m.stg_payload(raw)
     silver = {k: v for k, v in star_models(stg).items() if k in ("vet_events", "vet_drugs", "vet_reactions", "vet_outcomes")}

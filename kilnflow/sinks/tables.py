@@ -28,6 +28,17 @@ def new_load_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the folders that match ``pattern`` and whose write has ended, in ascending order.
+
+    Spark leaves a ``_SUCCESS`` file in a folder once all of its files are in place.
+    """
+    jvm = spark.sparkContext._jvm
+    hpattern = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = hpattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getParent().getName() for st in fs.globStatus(hpattern) or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -133,6 +144,11 @@ class LoadTable:
         found = fs.globStatus(pattern)
         return found is not None and len(found) > 0
 
+    def complete_loads(self) -> list[str]:
+        """The ids of all loads whose rows are stored in full."""
+        names = complete_folders(self.spark, f"{self.path}/{LOAD_COL}=*")
+        return [name.removeprefix(f"{LOAD_COL}=") for name in names]
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows one load inserted, with their partition columns."""
         path = f"{self.path}/{LOAD_COL}={load_id}"
@@ -169,20 +185,22 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     """Rebuild a model in full at ``path`` and return the stored rows.
 
     Each rebuild is written as a new ``build=<id>`` folder and readers take
-    the newest one, so a rebuild replaces the table's contents without
-    deleting earlier builds (a retention job may prune them).
+    the newest complete one, so a rebuild replaces the table's contents at
+    its end, a failed one changes nothing, and no earlier build is deleted (a
+    retention job may prune them).
     """
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{BUILD_COL}={new_load_id()}")
     return read_current(df.sparkSession, path)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest build of a table written by ``materialize_table``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BUILD_COL}=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    names = sorted(st.getPath().getName() for st in found)
+    """The newest complete build of a table written by ``materialize_table``."""
+    return spark.read.parquet(current_build(spark, path))
+
+
+def current_build(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete build."""
+    names = complete_folders(spark, f"{path.rstrip('/')}/{BUILD_COL}=*")
     if not names:
-        raise FileNotFoundError(f"no build of {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{names[-1]}")
+        raise FileNotFoundError(f"no complete build of {path}")
+    return f"{path.rstrip('/')}/{names[-1]}"

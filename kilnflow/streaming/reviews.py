@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kilnflow.sinks.tables import new_load_id
-
 from kilnflow.jobs.lodging import apply_review_loads
 
 REVIEW_SCHEMA = T.StructType(
@@ -32,13 +30,17 @@ def stream_review_loads(
 ) -> StreamingQuery:
     """Start a stream that applies each review load file to the fact at ``fact_path``.
 
-    Loads inside a micro-batch are applied in ``loaded_at`` order, so the
-    fact is the same however files are grouped into batches.  Rows dated at
-    or before the stored maximum are dropped, so a replayed batch adds nothing.
+    Loads inside a micro-batch are applied in ``loaded_at`` order, and all
+    parts of a load see the cutoff that its first part saw.  The fact is
+    therefore the same however a load is split into files and these into
+    batches, as long as loads arrive one after the other.  A micro-batch that
+    runs again after a restart adds nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_review_loads(spark, batch, fact_path, load_id=f"batch-{batch_id:010d}-{new_load_id()}")
+        # The query's id stays with its checkpoint, so batch numbers of other checkpoints don't match.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_review_loads(spark, batch, fact_path, f"{query}-{batch_id:010d}")
 
     stream = (
         spark.readStream.schema(REVIEW_SCHEMA)

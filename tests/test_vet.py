@@ -4,6 +4,8 @@ import datetime as dt
 import json
 
 
+from pyspark.sql import functions as F
+
 from kilnflow.jobs import vet as jobs
 from kilnflow.plans import vet as m
 from kilnflow.session import new_work_dir
@@ -58,12 +60,16 @@ def test_rejects_and_content_equality(spark):
 def test_landing_audit_and_replay(spark):
     a, b, c = report("A"), report("B"), report("C")
     pages = pages_df(spark, [page(1, [a, a, b], 0), page(2, [b, c], 1), page(3, [b, c], 2)])
+    broken = pages.where("page_id = 3").withColumns({"page_id": F.lit(4).cast("bigint"), "http_status": F.lit(500)})
     root = new_work_dir(spark, "test_vet_land")
+    for _ in range(2):
+        jobs.land_feed_pages(spark, broken, f"{root}/none", f"{root}/rej")
     audit = jobs.land_feed_pages(spark, pages, f"{root}/raw", f"{root}/rej").orderBy("fetched_at").collect()
     assert [(r.offered, r.inserted, r.skipped, r.total) for r in audit] == [(3, 3, 0, 3), (2, 1, 1, 4), (2, 0, 2, 4)]
     again = jobs.land_feed_pages(spark, pages, f"{root}/raw", f"{root}/rej").collect()
     assert sum(r.inserted for r in again) == 0
     assert LoadTable(spark, f"{root}/raw", jobs.RAW_SCHEMA).read().count() == 4
+    assert [r.page_id for r in LoadTable(spark, f"{root}/rej", jobs.REJECT_SCHEMA).read().collect()] == [4]
 
 
 def stg_of(spark, reports):
