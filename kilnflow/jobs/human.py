@@ -29,7 +29,16 @@ from kilnflow.operators.topk import top_n
 from kilnflow.plans import human as m
 from kilnflow.quality.checks import check_freshness
 from kilnflow.session import new_work_dir, read_table, work_root
-from kilnflow.sinks.tables import LOAD_COL, LoadTable, new_load_id, stored_columns_of
+from kilnflow.sinks.tables import (
+    BUILD_COL,
+    LOAD_COL,
+    LoadTable,
+    complete_folders,
+    materialize_table,
+    new_load_id,
+    read_current,
+    stored_columns_of,
+)
 from kilnflow.sources.archives import (
     LOADED_TABLES,
     TABLE_COLUMNS,
@@ -325,6 +334,42 @@ def human_lost_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def apply_corrections(spark: SparkSession, archives: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Apply ``archives`` to the corrected raw tables under ``root``; a redelivered report replaces its earlier delivery.
+
+    Of each table and primaryid only the rows of the latest archive (by
+    received_at, then name) that has any stay, all of them.  Rows without
+    primaryid stay from every archive.  Archives can come in any order, and
+    an archive that comes again replaces its own rows.  Every table is
+    rewritten as a new build, so its readers see all of the change at once.
+    """
+    work_root(spark)
+    lines = archive_lines(archives).withColumn("text", F.col("line")).checkpoint()
+    columns = all_header_columns(lines)
+    tables = {}
+    for table in LOADED_TABLES:
+        path = f"{root}/{raw_table_name(table)}"
+        rows = parse_fields(lines, table, columns[table], keep=("text",)).select(
+            "primaryid", *BATCH_ORDER, F.col("text").alias("line")
+        )
+        if complete_folders(spark, f"{path}/{BUILD_COL}=*"):
+            others = read_current(spark, path).join(archives.select("archive_name"), "archive_name", "left_anti")
+            rows = rows.unionByName(others)
+        latest = rows.groupBy("primaryid").agg(F.max(F.struct(*BATCH_ORDER)).alias("latest"))
+        current = rows.join(latest, "primaryid", "left").where(
+            F.col("primaryid").isNull() | (F.struct(*BATCH_ORDER) == F.col("latest"))
+        )
+        tables[raw_table_name(table)] = materialize_table(current.drop("latest"), path)
+    return tables
+
+
+def human_apply_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the four raw tables with all corrections applied; every row with its table and archive."""
+    tables = apply_corrections(spark, _archives(spark, source_dir), new_work_dir(spark, "human_corrected"))
+    parts = [df.select(F.lit(name).alias("table_name"), "primaryid", "archive_name", "line") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def human_case_line_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each current case with the ingredients, indications, reactions, outcomes and first therapy date of its report.
 

@@ -21,7 +21,7 @@ from kilnflow.plans import lodging as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.session import new_work_dir, read_table
 from kilnflow.sinks.incremental import APPENDED, CUTOFF, append_incremental, plan_cursor_loads
-from kilnflow.sinks.tables import materialize_table, materialize_view
+from kilnflow.sinks.tables import LoadTable, materialize_table, materialize_view, new_load_id
 
 # Fixed as-of time of the freshness report.
 AS_OF = dt.datetime(2024, 7, 15, tzinfo=dt.timezone.utc)
@@ -206,6 +206,31 @@ def apply_review_loads(spark: SparkSession, reviews: DataFrame, fact_path: str,
     )
 
 
+def backfill_reviews(spark: SparkSession, reviews: DataFrame, fact_path: str) -> DataFrame:
+    """Add the reviews with text that the stored fact lacks, each once; return the added rows.
+
+    Loads leave out reviews that come late.  These are older than the fact's
+    newest day or have none, so adding them doesn't change what later loads
+    append.  Rows are compared in all columns, NULLs being equal; a second
+    run finds nothing to add.
+    """
+    staged = m.stg_reviews(reviews.where(_has_text()))
+    table = LoadTable(spark, fact_path, staged.schema)
+    table.create_if_absent()
+    load_id = new_load_id()
+    table.append(staged.subtract(table.read()), load_id)
+    return table.read_load(load_id)
+
+
+def lodging_fact_reviews_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every review load into a new fact table, add what the loads lost and return the whole fact."""
+    path = f"{new_work_dir(spark, 'lodging_fact')}/lodging_fact_reviews"
+    reviews = _reviews(spark, source_dir)
+    apply_review_loads(spark, reviews, path)
+    backfill_reviews(spark, reviews, path)
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
 # --- refresh and checks ------------------------------------------------------
 
 LISTING_CHECKS = [

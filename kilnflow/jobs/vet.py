@@ -28,7 +28,7 @@ from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.quality.profile import json_profile
 from kilnflow.session import new_work_dir, read_table, spread_for_parsing, work_root
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, materialize_table, new_load_id
-from kilnflow.sources.feed import offered_reports, page_offer_counts, page_reports, rejected_pages
+from kilnflow.sources.feed import current_reports, offered_reports, page_offer_counts, page_reports, rejected_pages
 from kilnflow.sources.recorded_feed import replay_fetch
 
 PAGES = "vet_report_pages"
@@ -206,6 +206,42 @@ def vet_feed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     return fetch_feeds(spark, read_table(spark, source_dir, "vet_feed_responses"), new_work_dir(spark, "vet_pages"))
 
 
+FETCHED_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("requested_skip", T.IntegerType()),
+        T.StructField("requested_limit", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+
+def poll_feeds(spark: SparkSession, responses: DataFrame, root: str) -> LoadTable:
+    """Fetch the pages that the feeds have added since the last poll and land their reports under ``root``.
+
+    ``responses`` are the answers that the feeds give now (see ``replay_fetch``).
+    A page that is stored is not fetched again; a request without an answer
+    ends its feed until a later poll.  Fetched pages are stored before they
+    are landed, and a poll first lands those that an interrupted one left, so
+    polls can stop anywhere and none loses or repeats a page.  Returns the raw
+    report table.
+    """
+    fetched = LoadTable(spark, f"{root}/pages", FETCHED_SCHEMA)
+    fetched.create_if_absent()
+    new = replay_fetch(responses).join(fetched.read().select("url"), "url", "left_anti")
+    fetched.append(new.select(*FETCHED_SCHEMA.names), new_load_id())
+    raw = LoadTable(spark, f"{root}/raw_reports", RAW_SCHEMA)
+    landed = {name.split(".")[0] for name in raw.complete_loads()}
+    for load in fetched.complete_loads():
+        if load not in landed:
+            pages = fetched.read_load(load).drop("url")
+            land_feed_pages(spark, pages, raw.path, f"{root}/rejected_pages", load_id=f"{load}.{new_load_id()}")
+    return raw
+
+
 FETCHED_PAGES_SQL = """
 WITH asked AS (
   SELECT url, http_status, body, regexp_extract(url, '^(.*)[?]skip=', 1) AS feed,
@@ -223,6 +259,11 @@ FROM placed WHERE requested_skip = 100 * place AND ended = 0
 """
 
 
+def vet_current_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current version of every report: the one delivered last, stored by the landing or not."""
+    return current_reports(_pages(spark, source_dir))
+
+
 def vet_payload_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every field path and JSON type in the stored reports: reports that hold it, and occurrences in all."""
     return json_profile(raw_reports(_pages(spark, source_dir)), "raw_payload").withColumnRenamed("texts", "reports")

@@ -130,3 +130,17 @@ def page_offer_counts(reports: DataFrame) -> DataFrame:
 def offered_reports(pages: DataFrame) -> DataFrame:
     """One row per report offered by a usable page (see ``page_reports``); repeats inside a page stay."""
     return page_reports(pages).where(F.col("raw_payload").isNotNull())
+
+
+def current_reports(pages: DataFrame) -> DataFrame:
+    """The version of every report that was delivered last: unique_aer_id_number, page_id, fetched_at, raw_payload.
+
+    Of the usable pages that hold the report's id, the one with the greatest
+    fetched_at, then page_id, counts, and there the last report with the id.
+    Reports without id are left out.
+    """
+    usable = _parsed(pages.where(F.col("http_status") == 200)).where(F.col("__p.usable"))
+    delivered = usable.select("page_id", "fetched_at", F.posexplode("__p.reports").alias("place", "report"))
+    last = F.max(F.struct("fetched_at", "page_id", "place", "report.raw_payload")).alias("last")
+    current = delivered.where(F.col("report.unique_aer_id_number").isNotNull()).groupBy("report.unique_aer_id_number").agg(last)
+    return current.select("unique_aer_id_number", "last.page_id", "last.fetched_at", "last.raw_payload")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kilnflow.sinks.tables import new_load_id
 
-from kilnflow.jobs.vet import land_feed_pages
+from kilnflow.jobs.vet import land_feed_pages, poll_feeds
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -49,3 +49,30 @@ def stream_feed_pages(
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+ANSWER_SCHEMA = "url string, http_status int, body string"
+
+
+def stream_feed_polls(
+    spark: SparkSession,
+    answers_dir: str,
+    root: str,
+    checkpoint_dir: str,
+    files_per_poll: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start a stream that polls the feeds whenever recorded answers arrive in ``answers_dir``.
+
+    Each micro-batch is one poll.  It sees every answer so far, since a page
+    may have waited for an earlier one of its feed, and fetches only pages
+    that are not stored under ``root`` (see ``poll_feeds``).
+    """
+
+    def poll(batch: DataFrame, batch_id: int) -> None:
+        poll_feeds(spark, spark.read.schema(ANSWER_SCHEMA).parquet(answers_dir), root)
+
+    stream = spark.readStream.schema(ANSWER_SCHEMA).option("maxFilesPerTrigger", files_per_poll).parquet(answers_dir)
+    writer = stream.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
+    return writer.start()

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-
 from pyspark.sql import functions as F
 
 from kilnflow.jobs import vet as jobs
