@@ -272,8 +272,8 @@ def collocations(
     longest: int = 5,
     least: int = 100,
     top: int = 2000,
-    shard_bytes: int = 10_000_000,
-    range_paths: int = 1_500_000,
+    shard_bytes: int = 5_000_000,
+    range_paths: int = 700_000,
 ) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words in each group by how much likelier they are than their parts.
 
