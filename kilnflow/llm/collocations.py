@@ -214,6 +214,8 @@ PART_TYPES = pa.schema([("range", pa.int64()), ("grp", pa.string()), *_PACKED])
 
 
 def _batch(rows: list[dict], types: pa.Schema) -> pa.RecordBatch:
+    # Arrow keeps freed memory for itself unless told otherwise; shards leave much of it.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_pylist(rows, schema=types)
 
 
@@ -221,8 +223,8 @@ def _cut(batches: Iterable[pa.RecordBatch], bounds: list[tuple[str, list[bytes]]
     """Cut each shard at the bounds; range k holds the paths from bound k-1 to before bound k."""
     for batch in batches:
         for k in range(len(batch)):
-            row = batch.slice(k, 1).to_pylist()[0]
-            automaton = Automaton.unpacked(row)
+            automaton = Automaton.unpacked(row := batch.slice(k, 1).to_pylist()[0])
+            row = {"grp": row["grp"]}
             places = [automaton.place(key) if g == row["grp"] else len(automaton.paths) * (g > row["grp"]) for g, key in bounds]
             cuts = [0, *places, len(automaton.paths)]
             for number, (begin, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
@@ -247,7 +249,9 @@ def phrase_counts(
     work = new_work_dir(spark, "collocations")
     texts = docs.select(group.cast("string").alias("grp"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     ddl = f"grp string, n bigint, paths bigint, bounds array<array<binary>>, {AUTOMATON}"
-    texts.mapInArrow(partial(_shards, width=width, shard_bytes=shard_bytes, step=max(1, range_paths // 256)), ddl).write.parquet(f"{work}/shards")
+    texts.mapInArrow(partial(_shards, width=width, shard_bytes=shard_bytes, step=max(1, range_paths // 256)), ddl).write.option(
+        "compression", "zstd"
+    ).parquet(f"{work}/shards")
     shards = spark.read.parquet(f"{work}/shards")
     ranges = -(-(shards.agg(F.sum("paths")).first()[0] or 1) // range_paths)
     # Like a range-partitioned sort: one bound for each range comes to the driver, taken from evenly spaced paths.
@@ -272,7 +276,7 @@ def collocations(
     longest: int = 5,
     least: int = 100,
     top: int = 2000,
-    shard_bytes: int = 5_000_000,
+    shard_bytes: int = 4_000_000,
     range_paths: int = 700_000,
 ) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words in each group by how much likelier they are than their parts.
