@@ -28,7 +28,7 @@ WORD, BLANK, STOP = 0, 1, 2
 KINDS = np.array([STOP if b in b".,;:!?\n\x0b\x0c\r" else BLANK if b in b" \t" else WORD for b in range(256)], np.uint8)
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-AUTOMATON = "vocabulary array<binary>, weights binary, arcs array<struct<states:binary,words:binary>>"
+AUTOMATON = "vocabulary binary, weights binary, arcs array<struct<states:binary,words:binary>>"
 
 
 @dataclass
@@ -92,18 +92,19 @@ class Automaton:
             for new, column in zip(fresh.T, self.paths.T, strict=True)
         ]
         weights = self.weights.astype(np.min_scalar_type(self.weights.max(initial=0)))
-        return {"vocabulary": self.vocabulary, "weights": weights.tobytes(), "arcs": arcs}
+        return {"vocabulary": b" ".join(self.vocabulary), "weights": weights.tobytes(), "arcs": arcs}
 
     @staticmethod
     def unpacked(row: dict) -> Automaton:
         n = int(np.unpackbits(np.frombuffer(row["arcs"][-1]["states"], np.uint8)).sum())
-        word = np.min_scalar_type(len(row["vocabulary"]))
+        vocabulary = bytes(row["vocabulary"]).split(b" ") if row["vocabulary"] else []
+        word = np.min_scalar_type(len(vocabulary))
         paths = np.empty((n, len(row["arcs"])), np.uint32)
         for column, arc in zip(paths.T, row["arcs"], strict=True):
             new = np.unpackbits(np.frombuffer(arc["states"], np.uint8), count=n)
             column[:] = np.frombuffer(arc["words"], word)[np.cumsum(new) - 1]
         weights = np.frombuffer(row["weights"], f"u{len(row['weights']) // n}" if n else np.uint8)
-        return Automaton(row["vocabulary"], paths, weights.astype(np.int64))
+        return Automaton(vocabulary, paths, weights.astype(np.int64))
 
     @staticmethod
     def union(parts: list[Automaton]) -> Automaton:
@@ -206,7 +207,7 @@ def _shards(batches: Iterable[pa.RecordBatch], width: int, shard_bytes: int, ste
 
 
 _ARCS = pa.list_(pa.struct([("states", pa.binary()), ("words", pa.binary())]))
-_PACKED = [("vocabulary", pa.list_(pa.binary())), ("weights", pa.binary()), ("arcs", _ARCS)]
+_PACKED = [("vocabulary", pa.binary()), ("weights", pa.binary()), ("arcs", _ARCS)]
 SHARD_TYPES = pa.schema(
     [("grp", pa.string()), ("n", pa.int64()), ("paths", pa.int64()), ("bounds", pa.list_(pa.list_(pa.binary()))), *_PACKED]
 )
@@ -277,7 +278,7 @@ def collocations(
     least: int = 100,
     top: int = 2000,
     shard_bytes: int = 4_000_000,
-    range_paths: int = 700_000,
+    range_paths: int = 1_000_000,
 ) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words in each group by how much likelier they are than their parts.
 
