@@ -45,26 +45,42 @@ class CheckSpec:
     test: str
 
 
-def _failures(df: DataFrame, spec: CheckSpec) -> DataFrame:
-    if spec.test == "unique":
-        failing = check_unique(df, spec.column_name)
-    elif spec.test == "not_null":
-        failing = check_not_null(df.select(spec.column_name), spec.column_name)
-    elif spec.test == "no_nulls":
-        failing = check_no_nulls(df)
-    else:
-        raise ValueError(f"unknown test {spec.test!r}")
-    return failing.agg(F.count("*").cast("bigint").alias("failures")).select(
+def _null_failures(model: str, df: DataFrame, specs: list[CheckSpec]) -> DataFrame:
+    """Failures of all NULL checks of one model, counted in a single pass over it."""
+    checked = [df.columns if spec.test == "no_nulls" else [spec.column_name] for spec in specs]
+    counts = df.agg(
+        *[
+            F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])).alias(f"failures_{k}")
+            for k, columns in enumerate(checked)
+        ]
+    )
+    return counts.select(F.inline(F.array(*[_summary(spec, F.col(f"failures_{k}")) for k, spec in enumerate(specs)])))
+
+
+def _summary(spec: CheckSpec, failures: Column) -> Column:
+    return F.struct(
         F.lit(spec.model).alias("model"),
         F.lit(spec.column_name).alias("column_name"),
         F.lit(spec.test).alias("test"),
-        "failures",
+        failures.cast("bigint").alias("failures"),
     )
 
 
 def quality_report(models: dict[str, DataFrame], checks: list[CheckSpec]) -> DataFrame:
-    """One row per check: model, column_name, test, failures, status ('pass'/'fail')."""
-    parts = [_failures(models[c.model], c) for c in checks]
+    """One row per check: model, column_name, test, failures, status ('pass'/'fail').
+
+    A 'unique' check groups its column; all other checks of a model share one pass.
+    """
+    parts, null_checks = [], {}
+    for spec in checks:
+        if spec.test == "unique":
+            repeated = check_unique(models[spec.model], spec.column_name).agg(F.count("*").alias("n"))
+            parts.append(repeated.select(_summary(spec, F.col("n")).alias("s")).select("s.*"))
+        elif spec.test in ("not_null", "no_nulls"):
+            null_checks.setdefault(spec.model, []).append(spec)
+        else:
+            raise ValueError(f"unknown test {spec.test!r}")
+    parts += [_null_failures(model, models[model], specs) for model, specs in null_checks.items()]
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 

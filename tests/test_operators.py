@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kilnflow.operators import connected_components, disproportionality, earliest_batch_rows, running_sum
 from kilnflow.operators.median import exact_median
+from kilnflow.quality.checks import CheckSpec, quality_report
 
 
 def test_running_sum_matches_python(spark):
@@ -119,3 +120,13 @@ def test_disproportionality_matches_counting(spark):
             ror = (a * d) / (b * c) if b * c else None
             assert (row.prr is None) == (prr is None) and (prr is None or abs(row.prr - prr) < 1e-9)
             assert (row.ror is None) == (ror is None) and (ror is None or abs(row.ror - ror) < 1e-9)
+
+
+def test_quality_report_counts_every_failure(spark):
+    rows = [(1, "a", None), (1, None, "x"), (None, None, None), (2, "b", "y")]
+    models = {"m": spark.createDataFrame(rows, "id int, name string, more string"), "none": spark.createDataFrame([], "id int")}
+    checks = [("m", "id", "unique"), ("m", "id", "not_null"), ("m", "name", "not_null"), ("m", "*", "no_nulls")]
+    checks += [("none", "id", "unique"), ("none", "id", "not_null")]
+    got = {tuple(r)[:3]: (r.failures, r.status) for r in quality_report(models, [CheckSpec(*c) for c in checks]).collect()}
+    assert [got[c][0] for c in checks] == [1, 1, 2, 3, 0, 0]
+    assert {status for n, status in got.values() if n} == {"fail"} and got[checks[-1]] == (0, "pass")
