@@ -45,7 +45,7 @@ BLOCK_BYTES = 8_000_000
 FEWEST_PAIRS = 16
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 400_000
-MARKS = ".,;:!?"
+MARKS = ".,;:!?*$%&#"
 
 
 class WordEncoder:
@@ -61,6 +61,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.first_free = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.known: dict[str, list[int]] = {}
 
     def ids(self, words: list[str]) -> list[list[int]]:
@@ -73,9 +75,14 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = {part for both in parts for part in both if part not in self.known}
-        # Lower-case ASCII letters need no normalising or splitting; they go straight to the tokenizer's model.
-        plain = {part for part in new if part.isascii() and part.isalpha() and part.islower()}
-        self.known.update((part, [token.id for token in self.tokenizer.model.tokenize(part)]) for part in plain)
+        # ASCII letters need no normalising or splitting but for their case; they go straight to the tokenizer's model.
+        plain = {part for part in new if part.isascii() and part.isalpha() and (self.folds_case or part.islower())}
+        tokenize = self.tokenizer.model.tokenize
+        for part in plain:
+            lower = part.lower()
+            if lower not in self.known:
+                self.known[lower] = [token.id for token in tokenize(lower)]
+            self.known[part] = self.known[lower]
         other = list(new - plain)
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
         self.known.update((part, e.ids) for part, e in zip(other, encoded, strict=True))
