@@ -24,7 +24,7 @@ from kilnflow.functions.hashing import sha256_hex
 from kilnflow.operators.components import connected_components
 from kilnflow.operators.dedupe import earliest_batch_rows
 from kilnflow.operators.running import running_sum
-from kilnflow.operators.signal import disproportionality
+from kilnflow.operators.signal import disproportionality, interactions
 from kilnflow.operators.topk import top_n
 from kilnflow.plans import human as m
 from kilnflow.quality.checks import check_freshness
@@ -242,9 +242,9 @@ class _Inputs:
             self._current = m.latest_case_version(self.demographics()).select("primaryid").checkpoint()
         return self._current
 
-    def ingredients(self) -> DataFrame:
-        """(primaryid, ingredient) of current reports; ingredient trimmed and upper-cased, 'N/A' dropped."""
-        d = m.drugs(self.src("DRUG")).select("primaryid", F.upper(F.trim("prod_ai")).alias("prod_ai"))
+    def ingredients(self, *more: str) -> DataFrame:
+        """(primaryid, ingredient, *more) of current reports; ingredient trimmed and upper-cased, 'N/A' dropped."""
+        d = m.drugs(self.src("DRUG")).select("primaryid", F.upper(F.trim("prod_ai")).alias("prod_ai"), *more)
         return d.where(F.col("prod_ai") != "N/A").join(self.current(), "primaryid", "left_semi")
 
     def terms(self) -> DataFrame:
@@ -417,10 +417,67 @@ def human_case_line_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def human_drug_reaction_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """PRR and ROR of every ingredient and reaction term seen together in at least 3 current reports."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = _Inputs(spark, source_dir, ("DEMO", "DRUG", "REAC"))
     return disproportionality(inputs.ingredients(), inputs.terms(), "primaryid", "prod_ai", "pt", with_ror=True)
 
 
+def human_interaction_signal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of ingredients reported together with a reaction more often than each alone explains."""
+    inputs = _Inputs(spark, source_dir, ("DEMO", "DRUG", "REAC"))
+    ingredients = inputs.ingredients().withColumnRenamed("prod_ai", "ingredient")
+    return interactions(ingredients, inputs.terms(), "primaryid", "ingredient", "pt")
+
+
+def human_onset_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles of the days from the start of therapy with an ingredient to the event, per reaction term.
+
+    Of a current report count the earliest known event date and, for each
+    ingredient, the earliest complete start date of a therapy with a drug that
+    holds it.  Reports that lack either, or whose therapy starts after the
+    event, don't count for that ingredient.
+    """
+    inputs = _Inputs(spark, source_dir, ("DEMO", "DRUG", "REAC", "THER"))
+    event = F.col("event_dt").cast("date")
+    events = (
+        inputs.demographics()
+        .where(event != F.lit(SENTINEL_DATE))
+        .join(inputs.current(), "primaryid", "left_semi")
+        .groupBy("primaryid")
+        .agg(F.min(event).alias("event"))
+    )
+    starts = (
+        parse_fields(inputs.lines, "THER", inputs.columns["THER"])
+        .select(
+            F.col("primaryid").try_cast("bigint").alias("primaryid"),
+            F.col("dsg_drug_seq").try_cast("int").alias("drug_seq"),
+            compact_date(F.col("start_dt"), sentinel=None).alias("start"),
+        )
+        .groupBy("primaryid", "drug_seq")
+        .agg(F.min("start").alias("start"))
+    )
+    days = F.date_diff("event", "start")
+    onsets = (
+        inputs.ingredients("drug_seq")
+        .distinct()
+        .join(starts, ["primaryid", "drug_seq"])
+        .groupBy("primaryid", "prod_ai")
+        .agg(F.min("start").alias("start"))
+        .join(events, "primaryid")
+        .select("primaryid", "prod_ai", days.alias("days"))
+        .where("days >= 0")
+    )
+    # The quartiles are exact; they keep one count for each number of days, not for each report.
+    quartiles = {"p25_days": 0.25, "median_days": 0.5, "p75_days": 0.75}
+    return (
+        onsets.join(inputs.terms().distinct(), "primaryid")
+        .groupBy("prod_ai", "pt")
+        .agg(
+            F.count("*").alias("reports"),
+            *[F.expr(f"CAST(percentile_disc({q}) WITHIN GROUP (ORDER BY days) AS INT)").alias(c) for c, q in quartiles.items()],
+        )
+    )
+
+
 def human_serious_outcomes_by_drug(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current reports per ingredient, and how many of them record death, life threat or hospitalisation."""
     inputs = _Inputs(spark, source_dir)
@@ -458,7 +515,7 @@ def human_reports_by_country_quarter(spark: SparkSession, source_dir: str) -> Da
 
 def human_age_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact count and approximate age quartiles (rank error 0.1%) of current reports per gender."""
-    inputs = _Inputs(spark, source_dir)
+    inputs = _Inputs(spark, source_dir, ("DEMO",))
     d = inputs.demographics().join(inputs.current(), "primaryid")
     ages = d.where((F.col("age_cod") == "YR") & (F.col("age") >= 0))
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], 1000)
@@ -479,7 +536,7 @@ def human_distinct_cases_approx(spark: SparkSession, source_dir: str) -> DataFra
 
 def human_reaction_pair_top(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 50 pairs of reaction terms reported together in the most current reports."""
-    t = _Inputs(spark, source_dir).terms().distinct()
+    t = _Inputs(spark, source_dir, ("DEMO", "REAC")).terms().distinct()
     a = t.select("primaryid", F.col("pt").alias("pt_a"))
     b = t.select("primaryid", F.col("pt").alias("pt_b"))
     pairs = (

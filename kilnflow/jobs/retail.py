@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilnflow.operators.recommend import bought_together, hit_rate, recommendations
 from kilnflow.operators.topk import top_n_per_group
 from kilnflow.plans import retail as m
 from kilnflow.session import read_table, work_root
@@ -364,18 +365,7 @@ def retail_also_bought(spark: SparkSession, source_dir: str) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    both = (
-        bought.join(bought.withColumnRenamed("product_id", "other_product_id"), "user_id")
-        .where(F.col("product_id") < F.col("other_product_id"))
-        .groupBy("product_id", "other_product_id")
-        .agg(F.count("*").alias("buyers"))
-    )
-    ways = F.array(
-        F.struct("product_id", "other_product_id"),
-        F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")),
-    )
-    pairs = both.select(F.inline(ways), "buyers")
-    top = top_n_per_group(pairs, ["product_id"], 5, [F.desc("buyers"), F.asc("other_product_id")])
+    top = top_n_per_group(bought_together(bought), ["product_id"], 5, [F.desc("buyers"), F.asc("other_product_id")])
     customers = bought.groupBy("product_id").agg(F.count("*").alias("customers"))
     return top.join(customers, "product_id").select(
         "product_id", "rank", "other_product_id", "buyers", (F.col("buyers") / F.col("customers")).alias("share")
@@ -398,3 +388,34 @@ WITH bought AS (
 SELECT product_id, rank, other_product_id, buyers, buyers / customers AS share
 FROM ranked JOIN customers USING (product_id) WHERE rank <= 5
 """
+
+
+#: How much a customer's own purchases count against general popularity; the best on hidden purchases is taken.
+TASTES = (0.0, 1.0, 4.0)
+
+
+def hidden_purchases(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(what customers bought before their latest orders, the products that these orders added).
+
+    Both hold distinct (user_id, product_id) rows.  A customer whose latest
+    order repeats an earlier purchase, or is the only one, hides nothing.
+    """
+    latest = F.max(F.struct("created_at", "id", "product_id"))
+    last = orders.groupBy("user_id").agg(latest.alias("last")).select("user_id", "last.id", "last.product_id")
+    before = orders.join(last, ["user_id", "id"], "left_anti").select("user_id", "product_id").distinct()
+    added = last.select("user_id", "product_id").join(before, ["user_id", "product_id"], "left_anti")
+    return before, added.join(before.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def retail_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products that each customer hasn't bought and is likeliest to buy next.
+
+    How much a customer's own purchases count is decided by hiding every
+    customer's latest order and measuring how often the five products contain it.
+    """
+    work_root(spark)
+    orders = _t(spark, source_dir, "shop_orders").where("user_id IS NOT NULL AND product_id IS NOT NULL")
+    products = _t(spark, source_dir, "shop_products").select(F.col("id").alias("product_id"))
+    before, hidden = (df.checkpoint() for df in hidden_purchases(orders))
+    best = max(TASTES, key=lambda taste: hit_rate(recommendations(before, products, taste=taste), hidden))
+    return recommendations(orders.select("user_id", "product_id").distinct(), products, taste=best)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnflow.jobs import human, lodging, vet
+from kilnflow.quality.columns import column_profile
 from kilnflow.session import new_work_dir, read_table, spread_for_parsing
 from kilnflow.sinks.catalog import publish_files, publish_table, publish_view
 from kilnflow.sinks.tables import current_build
@@ -153,3 +154,15 @@ def relation_sizes(spark: SparkSession, relations: list[tuple[str, str]]) -> Dat
 def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish all models in a new warehouse and list them with their row counts."""
     return relation_sizes(spark, publish(spark, source_dir, new_work_dir(spark, "warehouse")))
+
+
+def warehouse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all models in a new warehouse and profile every column of each, reading it by name."""
+    published = publish(spark, source_dir, new_work_dir(spark, "warehouse"))
+    profiles = [
+        column_profile(spark.table(name), not_estimated=("_created_at",)).select(
+            F.lit(name.split(".")[1]).alias("relation_name"), "*"
+        )
+        for name, _ in published
+    ]
+    return reduce(DataFrame.unionByName, profiles)

@@ -1,13 +1,26 @@
-"""Disproportionality screening of (exposure, event) pairs over reports."""
+"""Screening of exposures, and pairs of them, for events that they are reported with too often."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnflow.session import work_root
 
 
+def _reported(
+    exposures: DataFrame, events: DataFrame, report_col: str, exposure_col: str, event_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct (r, x) and (r, t) rows of the reports that have both an exposure and an event."""
+    # The distinct pairs feed every count; checkpointing them once keeps
+    # their (possibly long) lineage from running again for each count.
+    work_root(exposures.sparkSession)
+    x = exposures.select(F.col(report_col).alias("r"), F.col(exposure_col).alias("x")).distinct().checkpoint()
+    e = events.select(F.col(report_col).alias("r"), F.col(event_col).alias("t")).distinct().checkpoint()
+    both = x.select("r").distinct().join(e.select("r").distinct(), "r")
+    return x.join(both, "r", "left_semi"), e.join(both, "r", "left_semi")
+
+
 def disproportionality(
     exposures: DataFrame,
     events: DataFrame,
@@ -30,14 +43,7 @@ def disproportionality(
     is needed for the count.  Marginals are plain aggregates and N is one
     global count.
     """
-    # The distinct pairs feed every count below; checkpointing them once
-    # keeps their (possibly long) lineage from running again for each count.
-    work_root(exposures.sparkSession)
-    x = exposures.select(F.col(report_col).alias("r"), F.col(exposure_col).alias("x")).distinct().checkpoint()
-    e = events.select(F.col(report_col).alias("r"), F.col(event_col).alias("t")).distinct().checkpoint()
-    both = x.select("r").distinct().join(e.select("r").distinct(), "r")
-    x = x.join(both, "r", "left_semi")
-    e = e.join(both, "r", "left_semi")
+    x, e = _reported(exposures, events, report_col, exposure_col, event_col)
     n_reports = x.select("r").distinct().count()
     # An exposure or event in fewer than min_reports reports cannot reach
     # a >= min_reports, so it is pruned before the pair join.
@@ -67,3 +73,63 @@ def disproportionality(
         bc = F.col("b") * F.col("c")
         out = out.withColumn("ror", F.when(bc != 0, (F.col("a") * F.col("d")) / bc).cast("double"))
     return out
+
+
+def interactions(
+    exposures: DataFrame,
+    events: DataFrame,
+    report_col: str,
+    exposure_col: str,
+    event_col: str,
+    min_reports: int = 3,
+) -> DataFrame:
+    """Pairs of exposures that are reported with an event more often than each of them alone explains.
+
+    Takes the rows that :func:`disproportionality` takes.  A pair divides the
+    reports into those with both exposures, with one of them and with neither.
+    The odds of the event in the last three groups give the share of the first
+    that is expected to have it; ``omega`` compares that with what is observed
+    as a shrunk log2 ratio, above 0 for an interaction.
+
+    Returns (<exposure>_a, <exposure>_b, event, reports, observed, expected,
+    omega) for every pair and event with ``observed >= min_reports``, the
+    smaller exposure first.  ``expected`` and ``omega`` are NULL when one of
+    the three groups has no report without the event.
+
+    Only pairs that occur often enough meet the events of their reports.
+    """
+    x, e = _reported(exposures, events, report_col, exposure_col, event_col)
+    n_reports = x.select("r").distinct().count()
+    nx = x.groupBy("x").agg(F.count("*").alias("nx")).where(F.col("nx") >= min_reports)
+    nt = e.groupBy("t").agg(F.count("*").alias("nt")).where(F.col("nt") >= min_reports)
+    x = x.join(nx.select("x"), "x", "left_semi").checkpoint()
+    e = e.join(nt.select("t"), "t", "left_semi")
+
+    def of(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias({"x": side, "nx": f"n_{side}", "nxt": f"n_{side}t"}.get(c, c)) for c in rows.columns])
+
+    pairs = of(x, "a").join(of(x, "b"), "r").where(F.col("a") < F.col("b"))
+    n_ab = pairs.groupBy("a", "b").agg(F.count("*").alias("n_ab")).where(F.col("n_ab") >= min_reports)
+    together = pairs.join(n_ab, ["a", "b"]).join(e, "r")
+    observed = together.groupBy("a", "b", "t", "n_ab").agg(F.count("*").alias("n_abt"))
+    nxt = x.join(e, "r").groupBy("x", "t").agg(F.count("*").alias("nxt")).where(F.col("nxt") >= min_reports)
+    counted = observed.where(F.col("n_abt") >= min_reports).join(nt, "t")
+    for side in ("a", "b"):
+        counted = counted.join(of(nx, side), side).join(of(nxt, side), [side, "t"])
+
+    def odds(reports: str, having: str) -> Column:
+        return F.expr(f"CASE WHEN {reports} > {having} THEN ({having}) / ({reports} - ({having})) END")
+
+    neither = odds(f"({n_reports} - n_a - n_b + n_ab)", "(nt - n_at - n_bt + n_abt)")
+    only_a, only_b = odds("(n_a - n_ab)", "(n_at - n_abt)"), odds("(n_b - n_ab)", "(n_bt - n_abt)")
+    # A sum with NULL is NULL, while greatest() would skip it.
+    known = (neither + only_a + only_b).isNotNull()
+    joint = F.greatest(neither, only_a) + F.greatest(neither, only_b) - neither
+    return counted.select(
+        F.col("a").alias(f"{exposure_col}_a"),
+        F.col("b").alias(f"{exposure_col}_b"),
+        F.col("t").alias(event_col),
+        F.col("n_ab").alias("reports"),
+        F.col("n_abt").alias("observed"),
+        F.when(known, F.col("n_ab") * (1 - 1 / (joint + 1))).alias("expected"),
+    ).withColumn("omega", F.log2((F.col("observed") + 0.5) / (F.col("expected") + 0.5)))
