@@ -45,14 +45,23 @@ BLOCK_BYTES = 8_000_000
 FEWEST_PAIRS = 16
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 400_000
-MARKS = ".,;:!?*$%&#"
+#: A word and the marks after it.  Marks after other marks belong together, and special tokens have a "<".
+MARKED = r"^(?P<stem>[^<]*[\pL\pN])(?P<marks>[.,;:!?*$%&#]+)$"
+
+
+def joined(flat: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen pieces of ``flat``, which holds pieces of the given sizes, one after the other."""
+    lengths = sizes[chosen]
+    shift = (np.cumsum(sizes) - sizes)[chosen] - np.cumsum(lengths) + lengths
+    return flat[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
 
 
 class WordEncoder:
     """Ids of single words, for tokenizers that drop white space and split letters from marks.
 
     With such a tokenizer a text's ids are those of its words in turn, and
-    each distinct word needs to be encoded only once.
+    each distinct word needs to be encoded only once.  The known words are an
+    Arrow array; ``flat`` and ``sizes`` hold their ids, one word after the other.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -63,30 +72,33 @@ class WordEncoder:
         self.first_free = self.tokenizer.get_vocab_size(with_added_tokens=True)
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
-        self.known: dict[str, list[int]] = {}
-
-    def ids(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word; marks at its end are encoded apart from it."""
-        parts = []
-        for word in words:
-            stem = word.rstrip(MARKS)
-            # Marks after other marks belong together, and special tokens are made of marks.
-            parts.append((stem, word[len(stem) :]) if stem[-1:].isalnum() and "<" not in word else (word, ""))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.flat, self.sizes = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids, ids per word); marks at the end of a word are encoded apart from it."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = {part for both in parts for part in both if part not in self.known}
-        # ASCII letters need no normalising or splitting but for their case; they go straight to the tokenizer's model.
-        plain = {part for part in new if part.isascii() and part.isalpha() and (self.folds_case or part.islower())}
+            self._forget()
+        split = pc.extract_regex(words, MARKED)
+        stems, marks = pc.coalesce(pc.struct_field(split, 0), words), pc.fill_null(pc.struct_field(split, 1), "")
+        parts = pa.concat_arrays([pc.ascii_lower(stems) if self.folds_case else stems, marks]).dictionary_encode()
+        self._learn(parts.dictionary.filter(pc.invert(pc.is_in(parts.dictionary, self.known))))
+        place = pc.index_in(parts.dictionary, self.known).to_numpy()[parts.indices.to_numpy()]
+        both = place.reshape(2, -1).T
+        return joined(self.flat, self.sizes, both.ravel()), self.sizes[both].sum(axis=1)
+
+    def _learn(self, new: pa.Array) -> None:
+        # Lower-case ASCII letters need no normalising or splitting; they go straight to the tokenizer's model.
+        plain = pc.match_substring_regex(new, "^[a-z]+$")
         tokenize = self.tokenizer.model.tokenize
-        for part in plain:
-            lower = part.lower()
-            if lower not in self.known:
-                self.known[lower] = [token.id for token in tokenize(lower)]
-            self.known[part] = self.known[lower]
-        other = list(new - plain)
-        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.known.update((part, e.ids) for part, e in zip(other, encoded, strict=True))
-        return [self.known[stem] + self.known[marks] if marks else self.known[stem] for stem, marks in parts]
+        found = [[token.id for token in tokenize(word)] for word in new.filter(plain).to_pylist()]
+        other = new.filter(pc.invert(plain))
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(other.to_pylist(), add_special_tokens=False)]
+        self.known = pa.concat_arrays([self.known, new.filter(plain), other])
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.uint32))
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
 
 
 @cache
@@ -98,21 +110,15 @@ def encode_texts(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np
     """(all ids, ids per text); ``end_id`` follows the ids of each text."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    of_word = encoder.ids([w.decode("utf-8", "replace") for w in words.dictionary.cast(pa.binary()).to_pylist()])
-    of_word.append([end_id])
-    sizes = np.array([len(ids) for ids in of_word], np.int64)
-    flat = np.fromiter(chain.from_iterable(of_word), np.uint32, int(sizes.sum()))
+    flat, sizes = encoder.ids(words.dictionary)
+    flat, sizes = np.append(flat, np.uint32(end_id)), np.append(sizes, 1)
     ends = split.offsets.to_numpy().astype(np.int64)
     ends = ends[1:] - ends[0] + np.arange(len(texts))
-    codes = np.full(len(words) + len(texts), len(of_word) - 1)
+    codes = np.full(len(words) + len(texts), len(sizes) - 1)
     inside = np.ones(len(codes), bool)
     inside[ends] = False
     codes[inside] = words.indices.to_numpy()
-    lengths = sizes[codes]
-    stops = np.cumsum(lengths)
-    begins = (np.cumsum(sizes) - sizes)[codes]
-    ids = flat[np.repeat(begins - stops + lengths, lengths) + np.arange(int(lengths.sum()))]
-    return ids, np.diff(stops[ends], prepend=0)
+    return joined(flat, sizes, codes), np.diff(np.cumsum(sizes[codes])[ends], prepend=0)
 
 
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,9 +31,10 @@ def test_words_encode_as_whole_texts(tokenizer):
     with open(TOKENIZER, encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
     for text in map(odd_text, range(5000)):
-        words = [w.decode() for w in text.encode().split()]
-        ids = [i for own in encoder.ids(words) for i in own]
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+        words = pa.array([w.decode() for w in text.encode().split()], pa.string())
+        ids, sizes = encoder.ids(words)
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert len(sizes) == len(words) and sizes.sum() == len(ids)
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 17, 5000])
