@@ -29,6 +29,7 @@ from kilnflow.operators.topk import top_n
 from kilnflow.plans import human as m
 from kilnflow.quality.checks import check_freshness
 from kilnflow.session import new_work_dir, read_table, work_root
+from kilnflow.sinks.hash_index import without_stored
 from kilnflow.sinks.tables import (
     BUILD_COL,
     LOAD_COL,
@@ -167,9 +168,7 @@ def _load_tables(spark, lines, root, load_time, load_id, before_this_load, audit
         stored = before_this_load(target)
         before = stored.count()
         rows = parse_table(lines, table, cols)
-        fresh = earliest_batch_rows(rows, "_hash_id", BATCH_ORDER).join(
-            stored.select("_hash_id"), "_hash_id", "left_anti"
-        )
+        fresh = without_stored(earliest_batch_rows(rows, "_hash_id", BATCH_ORDER), target, "_hash_id")
         ts = F.current_timestamp() if load_time is None else load_time
         target.append(_stamp(fresh, cols, ts, keep=("archive_name",)), load_id)
         offered = (

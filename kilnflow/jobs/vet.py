@@ -27,6 +27,7 @@ from kilnflow.plans import vet as m
 from kilnflow.quality.checks import CheckSpec, check_freshness, quality_report
 from kilnflow.quality.profile import json_profile
 from kilnflow.session import new_work_dir, read_table, spread_for_parsing, work_root
+from kilnflow.sinks.hash_index import without_stored
 from kilnflow.sinks.tables import LOAD_COL, LoadTable, materialize_table, new_load_id
 from kilnflow.sources.feed import current_reports, offered_reports, page_offer_counts, page_reports, rejected_pages
 from kilnflow.sources.recorded_feed import replay_fetch
@@ -130,9 +131,7 @@ def land_feed_pages(
         stored = table.read_with_load().where(F.col(LOAD_COL) != load_id).drop(LOAD_COL)
         before = stored.count()
         offered = reports.where(F.col("raw_payload").isNotNull())
-        fresh = earliest_batch_rows(offered, "_hash_id", BATCH_ORDER).join(
-            stored.select("_hash_id"), "_hash_id", "left_anti"
-        )
+        fresh = without_stored(earliest_batch_rows(offered, "_hash_id", BATCH_ORDER), table, "_hash_id")
         table.append(_stamp(fresh, load_time), load_id)
         inserted = table.read_load(load_id).groupBy("page_id").agg(F.count("*").alias("inserted"))
         audit = (

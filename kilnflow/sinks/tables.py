@@ -133,16 +133,16 @@ class LoadTable:
             self.spark.read.schema(full)
             .option("basePath", self.path)
             .parquet(f"{self.path}/{LOAD_COL}=*")
-            if self._has_loads()
+            if self.load_ids()
             else self.spark.createDataFrame([], full)
         )
 
-    def _has_loads(self) -> bool:
+    def load_ids(self) -> list[str]:
+        """The ids of all loads that have a folder, complete or not."""
         jvm = self.spark.sparkContext._jvm
         pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{LOAD_COL}=*")
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.globStatus(pattern)
-        return found is not None and len(found) > 0
+        return [st.getPath().getName().removeprefix(f"{LOAD_COL}=") for st in fs.globStatus(pattern) or []]
 
     def complete_loads(self) -> list[str]:
         """The ids of all loads whose rows are stored in full."""
