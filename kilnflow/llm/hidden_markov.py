@@ -140,8 +140,8 @@ def hidden_markov_scores(
     """Score every text by a hidden Markov model trained on the rows for which ``learn`` is true.
 
     Texts are lower-cased (A-Z), split at ASCII white space and closed by an
-    end token.  The ``own_words`` most frequent words are symbols of their own;
-    the others are emitted through one of ``endings`` groups by their last
+    end token.  The most frequent words, at most ``own_words`` and never some of
+    about the same frequency without the others, are symbols of their own; the others are emitted through one of ``endings`` groups by their last
     characters, in which a word has the probability (c + 1) / (C + V + 1), for
     its count, the group's and its distinct words.  So the model gives every
     known word, and one unknown word per group, a share of exactly 1.
@@ -182,9 +182,14 @@ def hidden_markov_scores(
     words.groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")).write.parquet(f"{work}/words")
     words = spark.read.parquet(f"{work}/words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(own_words).select("word", "n").collect()
+    # Steps of a sixteenth octave: so few that their sizes fit the driver for any corpus.
+    step = F.floor(16 * F.log2("n"))
+    sizes = sorted(words.groupBy(step.alias("step")).count().collect(), reverse=True)
+    fitting = int(np.searchsorted(np.cumsum([r["count"] for r in sizes]), own_words, "right"))
+    frequent = step > sizes[fitting].step if fitting < len(sizes) else F.lit(True)
+    top = sorted(words.where(frequent).select("word", "n").collect(), key=lambda r: (-r.n, r.word))
     own = {bytes(r.word): k for k, r in enumerate(top)}
-    rest = words.where((F.col("n") < top[-1].n) | ((F.col("n") == top[-1].n) & (F.col("word") > F.lit(bytes(top[-1].word))))) if top else words
+    rest = words.where(~frequent)
     groups = np.zeros((endings, 2))
     for r in rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         groups[r.ending] = r.n, r.v
