@@ -28,12 +28,14 @@ def rotated_perspectives(
     that others say.
 
     A dialogue is cut after every ``turns_per_part`` turn numbers, so one
-    endless dialogue is spread over many rows and tasks.  Turns are in order
-    of their number, then speaker and text; turns without a number form a part
-    of their own, numbered NULL.  Rows that repeat exactly count once.  A NULL
-    speaker is called "unknown", a NULL text is empty, and rows without
-    conversation are left out.  Control marks inside a text are broken up, so
-    no text can pose as another speaker.
+    endless dialogue is spread over many rows and tasks.  Every later part opens
+    with the first thing a narrator said, and only those who speak in a part get
+    it from their perspective.  Turns are in order of their number, then speaker
+    and text; turns without a number form a part of their own, numbered NULL.
+    Rows that repeat exactly with their turn number count once; without a number
+    all count.  A NULL speaker is called "unknown", a NULL text is empty, and
+    rows without conversation are left out.  Control marks inside a text are
+    broken up, so no text can pose as another speaker.
     """
     content = F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("<|"), F.lit("< |"))
     said = turns.where(F.col(conversation_col).isNotNull()).select(
@@ -43,10 +45,23 @@ def rotated_perspectives(
         F.replace(F.coalesce(F.col(speaker_col), F.lit("unknown")), F.lit("<|"), F.lit("< |")).alias("speaker"),
         content.alias("content"),
     )
-    parts = said.groupBy("conversation", "part").agg(
-        F.array_sort(F.collect_set(F.struct("turn", "speaker", "content"))).alias("turns")
+    # Equal turns without a number are told apart by their row.
+    copy = F.when(F.col("turn").isNull(), F.monotonically_increasing_id())
+    turns_of_part = F.array_sort(F.collect_set(F.struct("turn", "speaker", "content", "copy")))
+    parts = said.withColumn("copy", copy).groupBy("conversation", "part").agg(turns_of_part.alias("turns"))
+    narrated = F.col("speaker").isin(*narrators) & F.col("turn").isNotNull()
+    opening = F.min(F.when(narrated, F.struct("turn", "speaker", "content", F.lit(None).cast("bigint").alias("copy"))))
+    cut = F.min("part").isNotNull() & ((F.max("part") > F.min("part")) | (F.count("part") < F.count("*")))
+    openings = (
+        said.groupBy("conversation")
+        .agg(opening.alias("opening"), cut.alias("cut"))
+        .where(F.col("cut") & F.col("opening").isNotNull())
+        .select("conversation", "opening")
     )
-    speakers = said.where(~F.col("speaker").isin(*narrators)).select("conversation", "speaker").distinct()
+    elsewhere = ~F.col("part").eqNullSafe(F.floor(F.col("opening.turn") / turns_per_part))
+    present = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
+    voices = F.array_except(present, F.array(*map(F.lit, narrators)).cast("array<string>"))
+    heard = F.when(F.col("opening").isNotNull() & elsewhere, F.concat(F.array("opening"), "turns")).otherwise(F.col("turns"))
 
     def pieces(turn):
         own = turn["speaker"] == F.col("speaker")
@@ -61,7 +76,10 @@ def rotated_perspectives(
             F.struct(F.concat(turn["content"], F.lit("<|im_end|>\n")).alias("text"), own.alias("trained")),
         )
 
-    rendered = parts.join(speakers, "conversation").withColumn("pieces", F.flatten(F.transform("turns", pieces)))
+    spoken = parts.join(openings, "conversation", "left").select(
+        "conversation", "part", heard.alias("turns"), F.explode(voices).alias("speaker")
+    )
+    rendered = spoken.withColumn("pieces", F.flatten(F.transform("turns", pieces)))
     return rendered.select(
         F.col("conversation").alias(conversation_col),
         "speaker",

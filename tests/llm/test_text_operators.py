@@ -214,6 +214,17 @@ def test_hidden_markov_model_learns_two_languages(spark):
     assert all(rows[k].score > rows[k].base_score + 3 for k in range(2, 200, 5))
 
 
+@pytest.mark.parametrize("own_words", [1, 4, 1000])
+def test_hidden_markov_scores_add_up_for_any_vocabulary(spark, own_words):
+    """Made-up one-word texts: the probabilities of all known words must leave something for the unknown, but not much."""
+    words = [w for k in range(12) for w in [f"w{k}"] * (1 + k // 3 * 5)]
+    docs = frame(spark, [*words, *[f"w{k}" for k in range(12)]])
+    scores = hidden_markov_scores(docs, F.col("doc_id") < len(words), states=1, own_words=own_words, endings=4).collect()
+    end = next(r for r in hidden_markov_scores(frame(spark, [*words, ""]), F.col("doc_id") < len(words), states=1, own_words=own_words, endings=4).collect() if r.doc_id == len(words))
+    total = sum(10 ** (r.score - end.score) for r in scores if r.doc_id >= len(words)) + 10**end.score
+    assert 0.85 < total < 1
+
+
 def test_toxicity_leaves_neutral_mentions_alone(spark):
     """Made-up labels: one group is mentioned mostly in toxic texts, of which some hold no insult."""
     rng = random.Random(3)
@@ -281,6 +292,26 @@ def test_every_speaker_gets_a_perspective(spark):
     assert [p.text for p in ann.pieces if p.trained] == ["Hi<|im_end|>\n"]
 
 
+def test_parts_of_long_talks_match_plain_rendering(spark):
+    """A made-up talk over several parts, with a scene that is set once, a late guest and unnumbered turns."""
+    rng = random.Random(5)
+    talk = [(k, "system" if k in (0, 11) else rng.choice(["ann", "bob"]) if k < 20 else "guest", f"t{k}") for k in range(25)]
+    talk += [(None, "bob", "again"), (None, "bob", "again"), (None, "ann", "so")]
+    turns = spark.createDataFrame([(1, *t) for t in talk], "conv_id int, turn int, role string, text string")
+    expected = {}
+    for part in (0, 1, 2, None):
+        own = sorted((t for t in talk if (None if t[0] is None else t[0] // 10) == part), key=lambda t: (t[0] or 0, t[1], t[2]))
+        heard = own if part == 0 else [talk[0], *own]
+        for speaker in {t[1] for t in own} - {"system"}:
+            roles = ["assistant" if r == speaker else r if r == "system" else f"user name={r}" for _, r, _ in heard]
+            expected[speaker, part] = "".join(f"<|im_start|>{r}\n{t[2]}<|im_end|>\n" for r, t in zip(roles, heard, strict=True))
+    rows = rotated_perspectives(turns.withColumn("part", F.lit("a clashing name")), turns_per_part=10).collect()
+    assert len(rows) == len(expected)
+    assert {(r.speaker, r.part): r.text for r in rows} == expected
+    assert all(any(p.trained for p in r.pieces) for r in rows)
+    assert rotated_perspectives(turns.limit(0)).count() == 0
+
+
 def test_shards_are_even_gapless_and_repeatable(spark):
     texts = [f"t{k}" for k in range(500)] + [None, ""]
     docs = frame(spark, texts).unionByName(frame(spark, ["same"] * 1).crossJoin(spark.range(300)).drop("id"))
