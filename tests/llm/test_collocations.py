@@ -5,7 +5,9 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kilnflow.llm import collocations as module
 from kilnflow.llm.collocations import collocations
@@ -74,3 +76,13 @@ def test_matches_plain_counting(spark, sizes):
 
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_row_group_holds_few_automata(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "new_work_dir", lambda spark, name: str(tmp_path))
+    monkeypatch.setitem(module.SMALL_ROW_GROUPS, "parquet.block.size", 10_000)
+    texts = spark.range(40).coalesce(1).selectExpr("concat_ws(' ', transform(sequence(1, 500), k -> concat('w', id, 'x', k))) AS text")
+    module.phrase_counts(texts, F.lit("en"), "text", 5, 100, 4_000, 100_000)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "shards").glob("*.parquet")]
+    rows = [f.row_group(k).num_rows for f in files for k in range(f.num_row_groups)]
+    assert sum(rows) == 40 and max(rows) <= 4
