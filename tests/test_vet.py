@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kilnflow.jobs import vet as jobs
 from kilnflow.plans import vet as m
 from kilnflow.session import new_work_dir
 from kilnflow.sinks.tables import LoadTable
+from kilnflow.sources import feed
 from kilnflow.sources.feed import rejected_pages
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -148,3 +150,15 @@ def test_star_refresh_is_repeatable(spark):
     assert a == {r.model: r.rows for r in second.collect()}
     assert len(a) == 14 and a["vet_events"] == jobs.vet_events(spark, data_dir("sf0.001")).count()
     assert checks.count() == 12
+
+
+def test_parsed_pages_are_handed_on_a_few_at_a_time(monkeypatch):
+    # Made-up pages of one report each.
+    monkeypatch.setattr(feed, "PARSED_BYTES", 2_000)
+    body = json.dumps({"results": [{"unique_aer_id_number": "A-1", "note": "x" * 1_000}]})
+    pages = [{"page_id": k, "fetched_at": k, "http_status": 200, "body": body if k % 5 else None} for k in range(20)]
+    batches = list(feed._parse([pa.RecordBatch.from_pylist(pages)]))
+    assert [k for b in batches for k in b["page_id"].to_pylist()] == list(range(20))
+    assert max(len(b) for b in batches) <= 3
+    parsed = [p for b in batches for p in b["__p"].to_pylist()]
+    assert [len(p["reports"] or []) for p in parsed] == [int(k % 5 > 0) for k in range(20)]
