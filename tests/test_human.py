@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import random
 import zipfile
 
 from pyspark.sql import functions as F
@@ -172,6 +173,17 @@ def test_archives_may_add_and_lack_columns(spark):
     assert stored(f"{apart}/SRC_OUTC") == expect
 
 
+def test_lines_of_one_archive_reach_many_tasks(spark):
+    # Made-up lines, random so that they stay large when compressed.
+    drawn = random.Random(1).randbytes(4_000_000).hex()
+    rows = [f"{k}${drawn[1000 * k : 1000 * k + 1000]}" for k in range(8_000)]
+    arch = archives_df(spark, [("a.zip", {"ASCII/OUTC1.txt": "\n".join(["primaryid$outc_cod", *rows])})])
+    lines = archive_lines(arch).where("line IS NOT NULL")
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    assert [r.line for r in lines.orderBy("line_no").collect()] == rows
+    assert lines.agg(F.min("line_no"), F.max("line_no")).first()[:] == (1, 8_000)
+
+
 def test_only_the_wanted_members_are_read(spark):
     arch = archives_df(spark, [("a.zip", {"ASCII/OUTC1.txt": "primaryid$outc_cod\n1$DE\n", "ASCII/REAC1.txt": "primaryid$pt\n1$Rash\n"})])
     assert {r.table_name for r in archive_lines(arch, ("REAC",)).collect()} == {"REAC"}
