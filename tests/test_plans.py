@@ -44,3 +44,29 @@ def test_first_batch_dedupe_reads_its_input_once(spark):
     out = earliest_batch_rows(df, "h", ["batch"])
     out.collect()
     assert "ReusedExchange" in plan_of(out)
+
+
+def test_a_filter_after_first_batch_dedupe_does_not_read_its_input_again(spark):
+    from kilnflow.operators import earliest_batch_rows
+
+    df = spark.range(1000).select(
+        (F.col("id") % 37).cast("string").alias("h"), (F.col("id") % 5).alias("batch"), (F.col("id") % 37).alias("v")
+    )
+    out = earliest_batch_rows(df, "h", ["batch"]).where("v > 30")
+    assert {r.v for r in out.collect()} == set(range(31, 37))
+    assert "ReusedExchange" in plan_of(out)
+
+
+def test_a_dimension_parses_the_feed_once(spark):
+    from kilnflow.jobs.vet import raw_reports
+
+    body = '{"results": [{"unique_aer_id_number": "A", "animal": {"species": "Dog"}}]}'  # made up for the test
+    pages = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), 200, body)], "page_id bigint, fetched_at timestamp, http_status int, body string"
+    )
+    dim = m.dim_animal(m.events(m.stg_payload(raw_reports(pages))))
+    assert [r.species for r in dim.collect()] == ["Dog"]
+    plan = plan_of(dim)
+    assert "ReusedExchange" in plan
+    # No NULL check computes keys from the report text.
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
