@@ -70,3 +70,20 @@ def test_a_dimension_parses_the_feed_once(spark):
     assert "ReusedExchange" in plan
     # No NULL check computes keys from the report text.
     assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
+
+
+def test_archive_lines_are_split_once_however_many_fields_are_used(spark):
+    from kilnflow.jobs.human import raw_rows
+    from kilnflow.plans.human import demographics
+    from kilnflow.sources.archives import TABLE_COLUMNS
+
+    header, line = "$".join(TABLE_COLUMNS["DEMO"]), "$".join(["11", "1", "2"] + [""] * 22)  # made up for the test
+    lines = spark.createDataFrame(
+        [("a.zip", dt.datetime(2024, 1, 1), "DEMO", header, line)],
+        "archive_name string, received_at timestamp, table_name string, header string, line string",
+    )
+    typed = demographics(raw_rows(None, "DEMO", TABLE_COLUMNS["DEMO"], lines=lines)).where("gender = 'n/a' AND caseid > 0")
+    assert [(r.primaryid, r.caseid, r.caseversion, r.age) for r in typed.collect()] == [(11, 1, 2, -1)]
+    # Once for the key hash, which both sides of the search for the first archive share, and once for the fields.
+    final = plan_of(typed).split("== Initial Plan ==")[0]
+    assert final.count("split(line") == 2
