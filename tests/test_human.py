@@ -188,3 +188,19 @@ def test_only_the_wanted_members_are_read(spark):
     arch = archives_df(spark, [("a.zip", {"ASCII/OUTC1.txt": "primaryid$outc_cod\n1$DE\n", "ASCII/REAC1.txt": "primaryid$pt\n1$Rash\n"})])
     assert {r.table_name for r in archive_lines(arch, ("REAC",)).collect()} == {"REAC"}
     assert sorted(tuple(r) for r in archive_headers(arch).collect()) == [("OUTC", "primaryid$outc_cod"), ("REAC", "primaryid$pt")]
+
+
+def test_a_load_writes_one_file_for_each_small_archive(spark):
+    text = "primaryid$caseid$outc_cod\n" + "".join(f"{i}$1$DE\n" for i in range(500))  # made up for the test
+    arch = archives_df(spark, [(f"{k}.zip", {"ASCII/OUTC1.txt": text.replace("$DE", f"$D{k}")}) for k in range(3)])
+    root = new_work_dir(spark, "test_files_per_archive")
+    # As with many rows, when Spark does not merge the tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.load_archives(spark, arch, root)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{root}/SRC_OUTC").where("primaryid IS NOT NULL")
+    rows = stored.select("archive_name", F.input_file_name().alias("file")).collect()
+    assert len(rows) == 1500
+    assert len({(r.archive_name, r.file) for r in rows}) == 3
