@@ -73,6 +73,30 @@ def test_landing_audit_and_replay(spark):
     assert [r.page_id for r in LoadTable(spark, f"{root}/rej", jobs.REJECT_SCHEMA).read().collect()] == [4]
 
 
+def test_landing_parses_each_page_once(spark, monkeypatch):
+    # Made-up pages, among them two without an id, a page that comes twice, an empty and two unusable ones.
+    a, b = report("A"), report("B")
+    rows = [page(1, [a, a, None], 1), page(1, [a, a, None], 1), page(None, [b], 0), page(None, [b, a], 2), page(3, [], 3)]
+    pages = pages_df(spark, [*rows, page(4, [b], 4, status=500), page(5, [], 5, body="{")])
+    parsed = spark.sparkContext.accumulator(0)
+    parse = feed.page_reports_of
+
+    def counted(body):
+        parsed.add(body is not None)
+        return parse(body)
+
+    monkeypatch.setattr(feed, "page_reports_of", counted)
+    root = new_work_dir(spark, "test_vet_once")
+    jobs.land_feed_pages(spark, pages, f"{root}/raw", f"{root}/rej", F.col("fetched_at"))
+    assert parsed.value == 6
+    monkeypatch.undo()
+    stored = LoadTable(spark, f"{root}/raw", jobs.RAW_SCHEMA).read()
+    assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.raw_reports(pages).collect()))
+    assert stored.count() == 7
+    rejected = LoadTable(spark, f"{root}/rej", jobs.REJECT_SCHEMA).read()
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, rejected_pages(pages).collect()))
+
+
 def stg_of(spark, reports):
     pages = pages_df(spark, [page(1, reports, 0)])
     return m.stg_payload(jobs.raw_reports(pages))
