Parse stored reports once per star refresh (vet_star_refresh)

Symptom: Each of the four silver tables read the raw report table and parsed its JSON anew, and all fourteen tables were read again just to count them.
Evidence: the profiler, small input only (): 289,122 rows read, 1721 CPU seconds a GB, 52 exchanges, driver at 1095 MB.
Fix: The parsed reports are kept while the silver tables are written, in memory or on disk, and rows are counted as they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1129 -> 898 s, shuffle 1.66 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.17 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 4225 -> 2772 s, shuffle 9.95 -> 5.90 GB, spill 4.17 -> 0.00 GB, read 19.54 -> 25.09 GB, longest task 58 -> 74 s, peak JVM execution memory of a task 856 -> 294 MB; with hot keys, at 1 GB of input CPU 1144 -> 933 s, shuffle 1.66 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.17 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -14,7 +14,7 @@ import datetime as dt
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -420,27 +420,36 @@ def refresh_star(
     """
     land_feed_pages(spark, pages, f"{root}/raw_reports", f"{root}/rejected_pages", load_time)
     raw = LoadTable(spark, f"{root}/raw_reports", RAW_SCHEMA).read()
-    stg = m.stg_payload(raw)
-    silver = {k: v for k, v in star_models(stg).items() if k in ("vet_events", "vet_drugs", "vet_reactions", "vet_outcomes")}
     written: dict[str, DataFrame] = {}
-    for name, df in silver.items():
-        written[name] = materialize_table(df, f"{root}/{name}")
-    ev, dr, rc, oc = (written[k] for k in ("vet_events", "vet_drugs", "vet_reactions", "vet_outcomes"))
-    gold = {
-        "vet_dim_case": m.dim_case(ev),
-        "vet_dim_animal": m.dim_animal(ev),
-        "vet_dim_drug": m.dim_drug(dr),
-        "vet_dim_outcome": m.dim_outcome(oc),
-        "vet_dim_reaction": m.dim_reaction(rc),
-        "vet_dim_receiver": m.dim_receiver(ev),
-        "vet_fact_event": m.fact_event(ev),
-        "vet_fact_drug": m.fact_drug(dr),
-        "vet_fact_outcome": m.fact_outcome(oc),
-        "vet_fact_reaction": m.fact_reaction(rc),
-    }
-    for name, df in gold.items():
-        written[name] = materialize_table(df, f"{root}/{name}")
-    counts = [(name, df.count()) for name, df in written.items()]
+    counts = []
+
+    def store(models: dict[str, DataFrame]) -> None:
+        for name, df in models.items():
+            seen = Observation()  # counts the rows while they are written
+            written[name] = materialize_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
+            counts.append((name, seen.get["rows"]))
+
+    stg = m.stg_payload(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver = ("vet_events", "vet_drugs", "vet_reactions", "vet_outcomes")
+        store({name: df for name, df in star_models(stg).items() if name in silver})
+    finally:
+        stg.unpersist()
+    ev, dr, rc, oc = (written[k] for k in silver)
+    store(
+        {
+            "vet_dim_case": m.dim_case(ev),
+            "vet_dim_animal": m.dim_animal(ev),
+            "vet_dim_drug": m.dim_drug(dr),
+            "vet_dim_outcome": m.dim_outcome(oc),
+            "vet_dim_reaction": m.dim_reaction(rc),
+            "vet_dim_receiver": m.dim_receiver(ev),
+            "vet_fact_event": m.fact_event(ev),
+            "vet_fact_drug": m.fact_drug(dr),
+            "vet_fact_outcome": m.fact_outcome(oc),
+            "vet_fact_reaction": m.fact_reaction(rc),
+        }
+    )
     summary = spark.createDataFrame(counts, "model string, rows bigint")
     checks = materialize_table(quality_tests(raw, written), f"{root}/vet_quality_tests")
     return summary, checks

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kilnflow.jobs import vet as jobs
 from kilnflow.plans import vet as m
 from kilnflow.session import new_work_dir
-from kilnflow.sinks.tables import LoadTable
+from kilnflow.sinks.tables import LoadTable, read_current
 from kilnflow.sources import feed
 from kilnflow.sources.feed import rejected_pages
 
@@ -176,6 +176,26 @@ def test_star_refresh_is_repeatable(spark):
     assert checks.count() == 12
 
 
+def test_star_refresh_parses_each_report_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        parsed.add(1)
+        return text
+
+    counted, stg_payload = F.udf(count).asNondeterministic(), m.stg_payload
+    monkeypatch.setattr(m, "stg_payload", lambda raw: stg_payload(raw.withColumn("raw_payload", counted("raw_payload"))))
+    outcome = [{"medical_status": "Died"}] * 2
+    # Made-up reports, one of them null; the second feed has none.
+    for reports, outcomes in (([report("A", outcome=outcome), report("B", outcome=outcome), None], 4), ([], 0)):
+        root, before = new_work_dir(spark, "test_vet_star"), parsed.value
+        summary, _ = jobs.refresh_star(spark, pages_df(spark, [page(1, reports, 0)]), root)
+        assert parsed.value - before == len(reports)
+        rows = {r.model: r.rows for r in summary.collect()}
+        assert rows == {name: read_current(spark, f"{root}/{name}").count() for name in rows}
+        assert len(rows) == 14 and rows["vet_events"] == len(reports) and rows["vet_outcomes"] == outcomes
+
+
 def test_parsed_pages_are_handed_on_a_few_at_a_time(monkeypatch):
     # Made-up pages of one report each.
     monkeypatch.setattr(feed, "PARSED_BYTES", 2_000)
