@@ -16,9 +16,10 @@ def _reported(
     # their (possibly long) lineage from running again for each count.
     work_root(exposures.sparkSession)
     x = exposures.select(F.col(report_col).alias("r"), F.col(exposure_col).alias("x")).distinct().checkpoint()
-    e = events.select(F.col(report_col).alias("r"), F.col(event_col).alias("t")).distinct().checkpoint()
-    both = x.select("r").distinct().join(e.select("r").distinct(), "r")
-    return x.join(both, "r", "left_semi"), e.join(both, "r", "left_semi")
+    e = events.select(F.col(report_col).alias("r"), F.col(event_col).alias("t")).distinct()
+    # The stored events are those of reports with both, so no count has to find these reports again.
+    e = e.join(x.select("r"), "r", "left_semi").checkpoint()
+    return x.join(e.select("r"), "r", "left_semi"), e
 
 
 def disproportionality(
@@ -44,7 +45,7 @@ def disproportionality(
     global count.
     """
     x, e = _reported(exposures, events, report_col, exposure_col, event_col)
-    n_reports = x.select("r").distinct().count()
+    n_reports = e.select("r").distinct().count()
     # An exposure or event in fewer than min_reports reports cannot reach
     # a >= min_reports, so it is pruned before the pair join.
     nx = x.groupBy("x").agg(F.count("*").alias("nx"))
@@ -99,7 +100,7 @@ def interactions(
     Only pairs that occur often enough meet the events of their reports.
     """
     x, e = _reported(exposures, events, report_col, exposure_col, event_col)
-    n_reports = x.select("r").distinct().count()
+    n_reports = e.select("r").distinct().count()
     nx = x.groupBy("x").agg(F.count("*").alias("nx")).where(F.col("nx") >= min_reports)
     nt = e.groupBy("t").agg(F.count("*").alias("nt")).where(F.col("nt") >= min_reports)
     x = x.join(nx.select("x"), "x", "left_semi").checkpoint()

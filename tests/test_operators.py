@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kilnflow.operators import connected_components, disproportionality, earliest_batch_rows, running_sum
 from kilnflow.operators.median import exact_median
+from kilnflow.operators.signal import _reported
 from kilnflow.quality.checks import CheckSpec, quality_report
 
 
@@ -122,6 +123,16 @@ def test_disproportionality_matches_counting(spark):
             assert (row.ror is None) == (ror is None) and (ror is None or abs(row.ror - ror) < 1e-9)
 
 
+def test_reports_with_exposure_and_event_are_found_once(spark):
+    exposures = [(1, "A"), (1, "A"), (2, "A"), (3, "A"), (None, "A"), (4, None), (5, "A")]
+    events = [(1, "p"), (2, "p"), (3, "p"), (3, "p"), (None, "p"), (4, "p"), (4, None), (6, "p")]
+    xd, ed = spark.createDataFrame(exposures, "r int, x string"), spark.createDataFrame(events, "r int, t string")
+    assert [tuple(r) for r in disproportionality(xd, ed, "r", "x", "t").collect()] == [("A", "p", 3, 0, 1, 0, 1.0)]
+    _, reported = _reported(xd, ed, "r", "x", "t")
+    assert {r.r for r in reported.collect()} == {1, 2, 3, 4}
+    assert "Join" not in reported._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quality_report_counts_every_failure(spark):
     rows = [(1, "a", None), (1, None, "x"), (None, None, None), (2, "b", "y")]
     models = {"m": spark.createDataFrame(rows, "id int, name string, more string"), "none": spark.createDataFrame([], "id int")}
